@@ -1,0 +1,220 @@
+"""Gradient boosting on the pinball (quantile) loss, as Spark jobs.
+
+Follows Friedman (2001, "Greedy Function Approximation"): start at the
+training tau-quantile; each round fits a regression tree to the negative
+gradient tau - 1[y < F], sets each leaf to the tau-quantile of the residuals
+y - F of its rows, and adds the tree at the learning rate.
+
+Trees are grown level by level from histograms, like distributed LightGBM:
+features are cut once into at most ``bins`` quantile bins, and each level is
+one aggregate of gradient sums and counts by (node, feature, bin). Only that
+histogram (nodes x features x bins rows) reaches the driver, which picks the
+splits with the L1/L2-regularised gain and grows at most ``max_leaves``
+leaves. Holdout loss is reported by the first histogram job of the next round,
+so a round costs one job per level plus one for the leaf values. Training
+stops after ``patience`` rounds without holdout gain and keeps the best round.
+Columns are sampled per tree (``feature_fraction``); rows are not sampled.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricebands.functions.quantiles import exact_quantiles
+
+
+@dataclass
+class Tree:
+    splits: dict[int, tuple[int, float]] = field(default_factory=dict)  # node -> (feature, threshold)
+    leaves: dict[int, float] = field(default_factory=dict)  # node -> value
+
+
+@dataclass
+class BoostedQuantiles:
+    features: list[str]
+    tau: float
+    rate: float
+    base: float
+    trees: list[Tree]
+    history: list[float]
+
+    def predict_column(self) -> Column:
+        """The model as a column expression over the raw feature columns."""
+        out = F.lit(self.base)
+        for t in self.trees:
+            out = out + F.lit(self.rate) * tree_column(t, self.features)
+        return out
+
+    def split_counts(self) -> dict[str, int]:
+        counts = {f: 0 for f in self.features}
+        for t in self.trees:
+            for f, _ in t.splits.values():
+                counts[self.features[f]] += 1
+        return counts
+
+
+def tree_column(tree: Tree, features: list[str]) -> Column:
+    def walk(node: int) -> Column:
+        if node in tree.leaves:
+            return F.lit(tree.leaves[node])
+        f, thr = tree.splits[node]
+        return F.when(F.col(features[f]) <= F.lit(thr), walk(2 * node + 1)).otherwise(walk(2 * node + 2))
+    return walk(0)
+
+
+def pinball(y: Column, pred: Column, tau: float) -> Column:
+    d = y - pred
+    return F.when(d >= 0, F.lit(tau) * d).otherwise(F.lit(tau - 1.0) * d)
+
+
+def _soft(g: np.ndarray, l1: float) -> np.ndarray:
+    return np.sign(g) * np.maximum(np.abs(g) - l1, 0.0)
+
+
+def _score(g, h, l1, l2):
+    return _soft(g, l1) ** 2 / (h + l2)
+
+
+def fit_quantile_boost(train: DataFrame, valid: DataFrame, features: list[str], label: str,
+                       tau: float, rate: float = 0.02, max_depth: int = 4, max_leaves: int = 15,
+                       min_leaf: int = 20, feature_fraction: float = 0.8, l1: float = 0.1,
+                       l2: float = 0.1, max_rounds: int = 2000, patience: int = 50,
+                       bins: int = 32, seed: int = 322, checkpoint_every: int = 10,
+                       sketch_accuracy: int = 10_000) -> BoostedQuantiles:
+    """Fits on ``train`` with early stopping on ``valid``; features must be
+    non-null (impute first)."""
+    rng = np.random.default_rng(seed)
+    nf = len(features)
+    probs = [i / bins for i in range(1, bins)]
+    edge_row = train.agg(*[F.percentile_approx(F.col(c).cast("double"),
+                                               F.array(*[F.lit(p) for p in probs]),
+                                               sketch_accuracy).alias(f"e{i}")
+                           for i, c in enumerate(features)]).first()
+    edges = [sorted(set(float(v) for v in edge_row[f"e{i}"])) for i in range(nf)]
+    base = exact_quantiles(train, [label], [tau])[label][0]
+
+    def binned(df: DataFrame, flag: bool) -> DataFrame:
+        cols = [F.col(label).cast("double").alias("_y"), F.lit(flag).alias("_valid"),
+                F.lit(base).alias("_f")]
+        for i, c in enumerate(features):
+            b = F.lit(0)
+            for e in edges[i]:
+                b = b + F.when(F.col(c) > F.lit(e), F.lit(1)).otherwise(F.lit(0))
+            cols.append(b.alias(f"_b{i}"))
+        return df.select(*cols, *[F.col(c).cast("double").alias(c) for c in features])
+
+    data = binned(train, False).unionByName(binned(valid, True)).checkpoint(eager=True)
+    n_valid = valid.count()
+    trees: list[Tree] = []
+    history: list[float] = []
+    best_loss, best_round, since_best = None, 0, 0
+    y, fcol = F.col("_y"), F.col("_f")
+
+    for rnd in range(max_rounds):
+        chosen = sorted(rng.choice(nf, size=max(1, int(round(feature_fraction * nf))), replace=False))
+        grad = F.when(y < fcol, F.lit(tau - 1.0)).otherwise(F.lit(tau))
+        node = F.col("_node")
+        cur = data.withColumn("_node", F.lit(0))
+        tree = Tree()
+        active = {0}
+        leaves = 1
+        for depth in range(max_depth):
+            if not active:
+                break
+            entries = [F.struct(F.lit(int(f)).alias("f"), F.col(f"_b{f}").alias("b")) for f in chosen]
+            train_rows = cur.where(~F.col("_valid") & node.isin(list(active)))
+            hist = (train_rows.select(node.alias("n"), grad.alias("g"), F.explode(F.array(*entries)).alias("e"))
+                    .groupBy("n", "e.f", "e.b").agg(F.sum("g").alias("g"), F.count(F.lit(1)).alias("h")))
+            if depth == 0:
+                loss = data.where(F.col("_valid")).select(
+                    F.lit(-1).alias("n"), F.lit(-1).alias("f"), F.lit(-1).alias("b"),
+                    pinball(y, fcol, tau).alias("g"), F.lit(1).cast("long").alias("h"))
+                hist = hist.unionByName(loss.groupBy("n", "f", "b").agg(F.sum("g").alias("g"),
+                                                                        F.sum("h").alias("h")))
+            rows = hist.collect()
+            stats: dict[int, dict[int, np.ndarray]] = {}
+            for r in rows:
+                if r["n"] == -1:
+                    history.append(float(r["g"]) / max(n_valid, 1))
+                    continue
+                per = stats.setdefault(r["n"], {})
+                arr = per.setdefault(r["f"], np.zeros((len(edges[r["f"]]) + 1, 2)))
+                arr[r["b"]] = (r["g"], r["h"])
+            if depth == 0 and n_valid > 0:
+                cur = history[-1]
+                if best_loss is None or cur < best_loss - 1e-12:
+                    best_loss, best_round, since_best = cur, len(trees), 0
+                else:
+                    since_best += 1
+                if since_best >= patience:
+                    active = set()
+                    break
+            candidates = []
+            for nd, per in stats.items():
+                best = None
+                for f, arr in per.items():
+                    cg, ch = np.cumsum(arr[:, 0]), np.cumsum(arr[:, 1])
+                    g_tot, h_tot = cg[-1], ch[-1]
+                    gl, hl = cg[:-1], ch[:-1]
+                    gr, hr = g_tot - gl, h_tot - hl
+                    ok = (hl >= min_leaf) & (hr >= min_leaf)
+                    if not ok.any():
+                        continue
+                    gain = _score(gl, hl, l1, l2) + _score(gr, hr, l1, l2) - _score(g_tot, h_tot, l1, l2)
+                    gain = np.where(ok, gain, -np.inf)
+                    s = int(np.argmax(gain))
+                    if gain[s] > 1e-12 and (best is None or gain[s] > best[0]):
+                        best = (float(gain[s]), f, s)
+                if best is not None:
+                    candidates.append((best[0], nd, best[1], best[2]))
+            candidates.sort(key=lambda c: -c[0])
+            new_active = set()
+            for gain, nd, f, s in candidates:
+                if leaves >= max_leaves:
+                    break
+                tree.splits[nd] = (f, edges[f][s])
+                new_active |= {2 * nd + 1, 2 * nd + 2}
+                leaves += 1
+            if not new_active:
+                break
+            split_nodes = [nd for nd in active if nd in tree.splits]
+            nxt = node
+            for nd in split_nodes:
+                f, s_thr = tree.splits[nd]
+                nxt = F.when(node == F.lit(nd), F.when(F.col(f"_b{f}") <= F.lit(edges[f].index(s_thr)),
+                                                       F.lit(2 * nd + 1)).otherwise(F.lit(2 * nd + 2))
+                             ).otherwise(nxt)
+            cur = cur.withColumn("_node", nxt)
+            active = new_active
+        if since_best >= patience:
+            break
+        if not tree.splits:
+            break
+        data_node = cur
+        leaf_rows = (data_node.where(~F.col("_valid")).groupBy("_node")
+                     .agg(F.percentile_approx(y - fcol, tau, sketch_accuracy).alias("v")).collect())
+        for r in leaf_rows:
+            tree.leaves[int(r["_node"])] = float(r["v"])
+        for nd in list(tree.splits):
+            for ch in (2 * nd + 1, 2 * nd + 2):
+                if ch not in tree.splits and ch not in tree.leaves:
+                    tree.leaves[ch] = 0.0
+        trees.append(tree)
+        step = F.lit(0.0)
+        for leaf, v in tree.leaves.items():
+            step = F.when(F.col("_node") == F.lit(leaf), F.lit(v)).otherwise(step)
+        data = data_node.withColumn("_f", fcol + F.lit(rate) * step).drop("_node")
+        if (rnd + 1) % checkpoint_every == 0:
+            data = data.checkpoint(eager=True)
+
+    if n_valid > 0 and best_loss is not None:
+        # the loss of the final model is reported by one last pass
+        final = data.where(F.col("_valid")).agg(F.avg(pinball(y, fcol, tau))).first()[0]
+        if final is not None and final < best_loss - 1e-12:
+            best_round = len(trees)
+        trees = trees[:best_round]
+    return BoostedQuantiles(features, tau, rate, base, trees, history)
