@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricebands.functions.intervals import repair_lower, repair_upper
 from pricebands.operators import cleaning, encoding
-from pricebands.plans.scoring import CUTOFF, iou_by_group
+from pricebands.plans.scoring import CUTOFF, ENCODING_BACKTEST_SQL, iou_by_group
 from pricebands.plans.submissions import interval_summary_of, write_submission_csv
 from pricebands.session import scratch_path
 from pricebands.sources.tables import TARGETS, current_history, labelled_history, requests
@@ -106,3 +106,11 @@ def constant_backtest(spark: SparkSession, root: str, cutoff: _dt.date = CUTOFF)
     scored = evals.select("management_group_id", *TARGETS).withColumns(
         {"lo": F.lit(q["lo"]).cast("double"), "hi": F.lit(q["hi"]).cast("double")})
     return iou_by_group(scored, "management_group_id", "lo", "hi")
+
+
+# Reference SQL (DuckDB) for forecast_backtest: the product-level forecast
+# scored like the encoding backtest, on evaluation rows whose observed
+# interval is proper (price_p05 <= price_p95).
+FORECAST_BACKTEST_SQL = ENCODING_BACKTEST_SQL.replace(
+    "WHERE l.dt >= DATE '2024-05-11'",
+    "WHERE l.dt >= DATE '2024-05-11' AND l.price_p05 <= l.price_p95")
