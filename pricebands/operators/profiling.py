@@ -223,12 +223,16 @@ def correlations(df: DataFrame, pairs: list[tuple[str, str]], names: tuple[str,
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """All ordered pairs, diagonal included; each unordered pair computed once."""
+    """All ordered pairs, diagonal included; each unordered pair is computed
+    once, in a single aggregate pass, and emitted in both orders."""
     uniq = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    half = correlations(df, uniq, ("column_a", "column_b"))
-    mirror = half.where(F.col("column_a") != F.col("column_b")) \
-                 .select(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr")
-    return half.unionByName(mirror)
+    agg = df.agg(*[pearson(F.col(a), F.col(b)).alias(f"_r{i}") for i, (a, b) in enumerate(uniq)])
+    fields = []
+    for i, (a, b) in enumerate(uniq):
+        fields.append((a, [F.lit(a), F.lit(b), F.col(f"_r{i}")]))
+        if a != b:
+            fields.append((b, [F.lit(b), F.lit(a), F.col(f"_r{i}")]))
+    return _unpivot_row(agg, fields, "column_a, column_b, corr")
 
 
 def correlation_ranking(df: DataFrame, features: list[str], targets: list[str]) -> DataFrame:
