@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,17 +225,64 @@ def correlations(df: DataFrame, pairs: list[tuple[str, str]], names: tuple[str,
     return _unpivot_row(agg, fields, f"{names[0]}, {names[1]}, corr")
 
 
+def _comoment_pieces(cols: list[str], pivots: list[float]):
+    """Per partition, for every ordered column pair (a, b) over the rows where
+    both are present: n, sum(da), sum(db), sum(da^2), sum(db^2), sum(da db),
+    with d = value - pivot. Six k x k blocks, flattened into one array."""
+    mu = np.array(pivots, dtype=float)
+
+    def run(batches):
+        k = len(cols)
+        acc = np.zeros((6, k, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            m = (~np.isnan(x)).astype(float)
+            d = np.where(m > 0, x - mu, 0.0)
+            acc[0] += m.T @ m
+            acc[1] += d.T @ m
+            acc[2] += m.T @ d
+            acc[3] += (d * d).T @ m
+            acc[4] += m.T @ (d * d)
+            acc[5] += d.T @ d
+        yield pd.DataFrame({"piece": [acc.ravel()]})
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """All ordered pairs, diagonal included; each unordered pair is computed
-    once, in a single aggregate pass, and emitted in both orders."""
-    uniq = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    agg = df.agg(*[pearson(F.col(a), F.col(b)).alias(f"_r{i}") for i, (a, b) in enumerate(uniq)])
-    fields = []
-    for i, (a, b) in enumerate(uniq):
-        fields.append((a, [F.lit(a), F.lit(b), F.col(f"_r{i}")]))
-        if a != b:
-            fields.append((b, [F.lit(b), F.lit(a), F.col(f"_r{i}")]))
-    return _unpivot_row(agg, fields, "column_a, column_b, corr")
+    """Pearson correlation of every ordered column pair, diagonal included,
+    over the rows where both are present (null when fewer than two such rows
+    or either side is constant on them).
+
+    One cheap pass finds each column's mean as a pivot; a second pass reduces
+    each partition to pivot-centred co-moment matrices with numpy, and Spark
+    sums the 6 k^2 numbers per partition. Centring keeps the sums accurate
+    for columns with a large mean and a small spread.
+    """
+    k = len(cols)
+    num = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    piv = num.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    pivots = [0.0 if piv[c] is None else float(piv[c]) for c in cols]
+    sums = (num.mapInPandas(_comoment_pieces(cols, pivots), "piece array<double>")
+               .select(F.posexplode("piece").alias("pos", "v"))
+               .groupBy("pos").agg(F.sum("v").alias("v")))
+    cell = F.col("pos") % F.lit(k * k)
+    kinds = sums.select((F.col("pos") / F.lit(k * k)).cast("int").alias("kind"),
+                        (cell / F.lit(k)).cast("int").alias("a"), (cell % F.lit(k)).alias("b"), "v")
+    part = lambda j: F.sum(F.when(F.col("kind") == j, F.col("v")).otherwise(F.lit(0.0)))
+    mom = kinds.groupBy("a", "b").agg(*[part(j).alias(f"s{j}") for j in range(6)])
+    n, sa, sb, saa, sbb, sab = [F.col(f"s{j}") for j in range(6)]
+    sxx = saa - sa * sa / n
+    syy = sbb - sb * sb / n
+    sxy = sab - sa * sb / n
+    # A constant column leaves only rounding noise in its centred sum of squares.
+    ok = (n >= 2) & (sxx > F.lit(1e-12) * saa) & (syy > F.lit(1e-12) * sbb) & (sxx > 0) & (syy > 0)
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return mom.select(F.element_at(names, F.col("a") + 1).alias("column_a"),
+                      F.element_at(names, F.col("b").cast("int") + 1).alias("column_b"),
+                      F.when(ok, r).alias("corr"))
 
 
 def correlation_ranking(df: DataFrame, features: list[str], targets: list[str]) -> DataFrame:
