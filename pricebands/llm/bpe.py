@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Distinct words whose encoding a task remembers before it starts afresh.
 MEMO_WORDS = 400_000
+# Longer matches of the split pattern get a prefix table of their own.
+SHORT_BYTES = 64
 MEMO_PAIRS = 500_000
 
 
@@ -43,8 +46,8 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
-        self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
-        self.known: dict[tuple[int, int], bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
+        self.known: dict[int, bool] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes ``token``."""
@@ -60,18 +63,19 @@ class Vocabulary:
             self._halves[token] = (parts[0], token[len(parts[0]):])
         return self._halves[token]
 
-    def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+    def edge(self, token: int, side: int) -> list[tuple[bytes, float]]:
         """Parts that lie at one edge of ``token`` while it grows, each with the rank that ends it."""
-        if (token, side) not in self._edges:
-            out, part, ends = [], token, float("inf")
+        found = self._edges.get((token, side))
+        if found is None:
+            found, part, ends = [], self.bytes_of[token], float("inf")
             while True:
-                out.append((part, ends))
+                found.append((part, ends))
                 if len(part) == 1:
                     break
                 ends = self.ranks.get(part, -1)
                 part = self.halves(part)[side]
-            self._edges[token, side] = out
-        return self._edges[token, side]
+            self._edges[token, side] = found
+        return found
 
     def fits(self, left: int, right: int) -> bool:
         """True if ``right`` can follow ``left``: no merge crosses their boundary.
@@ -79,13 +83,15 @@ class Vocabulary:
         A merge across would need both parts to be there when its turn comes.
         Of equal merges the leftmost goes first, hence the two comparisons.
         """
-        ranks, rights = self.ranks, self.edge(self.bytes_of[right], 0)
-        found = not any(
-            (rank := ranks.get(a + b)) is not None and rank < a_ends and rank <= b_ends
-            for a, a_ends in self.edge(self.bytes_of[left], 1) for b, b_ends in rights)
         if len(self.known) >= MEMO_PAIRS:
             self.known.clear()
-        self.known[left, right] = found
+        ranks, rights, found = self.ranks.get, self.edge(right, 0), True
+        for a, a_ends in self.edge(left, 1):
+            for b, b_ends in rights:
+                rank = ranks(a + b)
+                if rank is not None and rank < a_ends and rank <= b_ends:
+                    found = False
+        self.known[left << 32 | right] = found
         return found
 
 
@@ -98,7 +104,7 @@ class PrefixTable:
 
     def _extend(self, more: int) -> None:
         """Adds the last tokens of the next ``more`` prefixes, trying the longest token first."""
-        ranks, data, last, known = self.vocabulary.ranks.get, self.data, self.last, self.vocabulary.known
+        ranks, data, last, known = self.vocabulary.ranks.get, self.data, self.last, self.vocabulary.known.get
         longest, fits = self.vocabulary.longest, self.vocabulary.fits
         for end in range(len(last), len(last) + more):
             start = end - longest if end > longest else 0
@@ -107,8 +113,8 @@ class PrefixTable:
                 if token is not None:
                     if not start:
                         break
-                    pair = last[start], token
-                    if known[pair] if pair in known else fits(*pair):
+                    fit = known(last[start] << 32 | token)
+                    if fit or fit is None and fits(last[start], token):
                         break
                 start += 1
             last.append(token)
@@ -144,16 +150,16 @@ class PrefixTable:
 
 
 class _Memo(dict):
-    """Encodings by word, as bytes of 32-bit ids; works out what is missing."""
+    """Remembers results by key and works out what is missing."""
 
-    def __init__(self, encode):
+    def __init__(self, work):
         super().__init__()
-        self.encode = encode
+        self.work = work
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, key):
         if len(self) >= MEMO_WORDS:
             self.clear()
-        self[word] = made = self.encode(word)
+        self[key] = made = self.work(key)
         return made
 
 
@@ -167,6 +173,8 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.vocabulary = Vocabulary(ranks)
         self.split = regex.compile(pattern)
+        # Words share the last tokens of their common beginnings; only prefixes that matter are filled in.
+        self.last = _Memo(self._last_token)
         # The pattern always cuts before a space that a non-space follows, so texts are cut
         # there first and most words are found in the memo without matching the pattern.
         self.odd_space = regex.compile(r" (?:\s|$)")
@@ -177,11 +185,32 @@ class Encoder:
     def __reduce__(self):
         return Encoder, (self.vocabulary.ranks, self.split.pattern)
 
+    def _last_token(self, prefix: bytes) -> int:
+        ranks, known, fits = self.vocabulary.ranks.get, self.vocabulary.known.get, self.vocabulary.fits
+        for start in range(max(0, len(prefix) - self.vocabulary.longest), len(prefix)):
+            token = ranks(prefix[start:])
+            if token is not None:
+                if not start:
+                    return token
+                before = self.last[prefix[:start]]
+                fit = known(before << 32 | token)
+                if fit or fit is None and fits(before, token):
+                    return token
+        raise ValueError("the vocabulary lacks a single byte")
+
     def _encode_match(self, match: str) -> bytes:
         data = match.encode()
         whole = self.vocabulary.ranks.get(data)
-        ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()
-        return np.array(ids, np.int32).tobytes()
+        if whole is not None:
+            return array("i", (whole,)).tobytes()
+        if len(data) > SHORT_BYTES:
+            return array("i", PrefixTable(self.vocabulary, data).tokens()).tobytes()
+        ids = array("i")
+        while data:
+            ids.append(token := self.last[data])
+            data = data[:-len(self.vocabulary.bytes_of[token])]
+        ids.reverse()
+        return ids.tobytes()
 
     def _encode_run(self, run: str) -> bytes:
         return b"".join([self.matches[m] for m in self.split.findall(run)])
