@@ -2,143 +2,98 @@
 
 Exact quantiles interpolate linearly between order statistics: the
 ``q``-quantile of ``n`` values sits at 0-based position ``(n - 1) q`` of the
-sorted values. Spark's ``percentile`` aggregate does exactly that, but it keeps
-a map of every distinct value in one buffer, so it only serves columns of
-bounded size. Larger columns are bracketed first with ``percentile_approx``
-(a bounded-memory sketch whose rank error is at most ``n / accuracy``), the
-rows below each bracket are counted, and the order statistics are picked
-exactly inside the bracket. Each refinement pass shrinks a bracket by a factor
-of about ``accuracy / 4``, so two passes reach any realistic size.
+sorted values. The order statistics are found by bracketing, at every size: a
+bounded-memory sketch names two values close to the rank on either side, one
+pass counts the values below and equal to them, and the rank is either on one
+of them or strictly between two counted values. The next round sketches only
+what lies between. Values are never sorted or gathered in one task, and a value
+that many rows share is settled as soon as it borders a bracket.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Columns with at most this many non-null values use Spark's exact percentile.
-EXACT_LIMIT = 2_000_000
-# Brackets are refined until they hold at most this many values.
-BRACKET_LIMIT = 500_000
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    exact_limit: int = EXACT_LIMIT,
-                    bracket_limit: int = BRACKET_LIMIT,
                     accuracy: int = SKETCH_ACCURACY) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of each column's non-null values.
 
     Returns ``{col: [value per prob]}``; a column without values gives Nones.
     """
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first()
+    x = df.select(*(F.col(c).cast("double").alias(c) for c in cols)).persist()
+    try:
+        counts = x.agg(*(F.count(F.col(c)).alias(c) for c in cols)).first()
+        ranks = {(c, k): counts[c] for c in cols if counts[c] for p in probs for k in _ranks(p, counts[c])}
+        values = order_statistics(x, ranks, accuracy)
+    finally:
+        x.unpersist()
     out: dict[str, list[float | None]] = {}
-    small = [c for c in cols if 0 < counts[c] <= exact_limit]
     for c in cols:
-        if counts[c] == 0:
-            out[c] = [None] * len(probs)
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
-                       .alias(c) for c in small]).first()
-        for c in small:
-            out[c] = [float(v) for v in row[c]]
-    for c in cols:
-        if c in out:
-            continue
-        out[c] = _bracketed_quantiles(df, c, counts[c], probs, bracket_limit, accuracy)
+        out[c] = []
+        for p in probs:
+            if not counts[c]:
+                out[c].append(None)
+                continue
+            low, high = (values[c, k] for k in _ranks(p, counts[c]))
+            fraction = (counts[c] - 1) * p % 1
+            out[c].append(low + fraction * (high - low) if fraction > 0 else low)
     return out
 
 
-def _bracketed_quantiles(df: DataFrame, col: str, n: int, probs: list[float],
-                         bracket_limit: int, accuracy: int) -> list[float | None]:
-    ranks = sorted({r for p in probs for r in _ranks(p, n)})
-    values = order_statistics(df, col, n, ranks, bracket_limit, accuracy)
-    res = []
-    for p in probs:
-        pos = (n - 1) * p
-        k = int(math.floor(pos))
-        frac = pos - k
-        lo = values[k]
-        hi = values[min(k + 1, n - 1)]
-        res.append(lo + frac * (hi - lo) if frac > 0 else lo)
-    return res
-
-
-def _ranks(p: float, n: int) -> list[int]:
-    pos = (n - 1) * p
-    k = int(math.floor(pos))
-    return [k, min(k + 1, n - 1)]
-
-
-def order_statistics(df: DataFrame, col: str, n: int, ranks: list[int],
-                     bracket_limit: int = BRACKET_LIMIT,
-                     accuracy: int = SKETCH_ACCURACY) -> dict[int, float]:
-    """The values at the given 0-based ranks of a column's non-null values.
-
-    Each rank keeps a bracket ``[a, b]`` of values with ``below`` values under
-    ``a`` and ``inside`` values in it. A sketch of the bracket's values yields a
-    narrower bracket around the rank; once a bracket is small enough, or holds
-    one distinct value, the rank is read off exactly.
+def _ranks(p: float, n: int) -> tuple[int, int]:
+    k = math.floor((n - 1) * p)
+    return k, min(k + 1, n - 1)
+
+
+def order_statistics(x: DataFrame, ranks: dict[tuple[str, int], int],
+                     accuracy: int = SKETCH_ACCURACY) -> dict[tuple[str, int], float]:
+    """The value at each (column, 0-based rank) of ``ranks``, which gives the column's non-null count.
+
+    All ranks share the passes. Each round leaves at most about ``4 / accuracy``
+    of the values in a bracket, and never its borders, so it always ends.
     """
-    x = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    eps = 2.0 / accuracy
-    state = {k: (None, None, 0, n) for k in ranks}  # a, b, below, inside
-    found: dict[int, float] = {}
-    for _ in range(12):
-        open_ranks = [k for k in ranks if k not in found and state[k][3] > bracket_limit]
-        if not open_ranks:
-            break
-        sketch_cols = []
-        for i, k in enumerate(open_ranks):
-            a, b, below, inside = state[k]
-            frac = (k - below) / max(inside - 1, 1)
-            probs = [max(0.0, frac - eps), min(1.0, frac + eps)]
-            cond = _inside(a, b)
-            sketch_cols.append(
-                F.percentile_approx(F.when(cond, F.col("x")), F.array(*[F.lit(p) for p in probs]),
-                                    accuracy).alias(f"s{i}"))
-        srow = x.agg(*sketch_cols).first()
-        count_cols = []
-        for i, k in enumerate(open_ranks):
-            na, nb = srow[f"s{i}"]
-            count_cols += [F.count_if(F.col("x") < F.lit(na)).alias(f"lt{i}"),
-                           F.count_if(F.col("x").between(F.lit(na), F.lit(nb))).alias(f"in{i}")]
-        crow = x.agg(*count_cols).first()
-        for i, k in enumerate(open_ranks):
-            na, nb = srow[f"s{i}"]
-            below, inside = crow[f"lt{i}"], crow[f"in{i}"]
-            if below <= k < below + inside:
-                state[k] = (na, nb, below, inside)
-                if na == nb:
-                    found[k] = float(na)
+    # Values strictly between low and high are still open; ``below`` are at or under low.
+    brackets = {key: (None, None, 0, n) for key, n in ranks.items()}
+    found: dict[tuple[str, int], float] = {}
+    while brackets:
+        shares: dict[tuple, list[float]] = {}
+        for (c, k), (low, high, below, inside) in brackets.items():
+            at, width = (k - below + 0.5) / inside, 2.0 / accuracy
+            shares.setdefault((c, low, high), []).extend([max(0.0, at - width), min(1.0, at + width)])
+        sketches = x.agg(*(F.percentile_approx(F.when(_between(c, low, high), F.col(c)), F.array(*map(F.lit, p)), accuracy)
+                           for (c, low, high), p in shares.items())).first()
+        pivots = sorted({(c, v) for (c, _, _), row in zip(shares, sketches) for v in row})
+        counts = x.agg(*(f for c, v in pivots for f in (F.count_if(F.col(c) < v), F.count_if(F.col(c) == v)))).first()
+        at = {pivot: (counts[2 * i], counts[2 * i + 1]) for i, pivot in enumerate(pivots)}
+        still = {}
+        for (c, k), (low, high, below, inside) in brackets.items():
+            end = below + inside
+            for v in sorted(v for column, v in pivots if column == c):
+                under, equal = at[c, v]
+                if under <= k < under + equal:
+                    found[c, k] = float(v)
+                    break
+                if under + equal <= k and under + equal >= below:
+                    low, below = v, under + equal
+                elif k < under <= end:
+                    high, end = v, under
             else:
-                # The sketch missed (its bound is probabilistic at the edges):
-                # keep the previous bracket and sketch it more finely.
-                accuracy = min(accuracy * 4, 10_000_000)
-    pending = [k for k in ranks if k not in found]
-    if pending:
-        parts = []
-        for k in pending:
-            a, b, below, _ = state[k]
-            w = Window.orderBy("x")
-            sel = (x.where(_inside(a, b))
-                    .withColumn("r", F.row_number().over(w) - 1 + F.lit(below))
-                    .where(F.col("r") == k).select(F.lit(k).alias("k"), "x"))
-            parts.append(sel)
-        res = parts[0]
-        for p in parts[1:]:
-            res = res.unionByName(p)
-        for row in res.collect():
-            found[int(row["k"])] = float(row["x"])
+                still[c, k] = (low, high, below, end - below)
+        brackets = still
     return found
 
 
-def _inside(a, b):
-    if a is None:
-        return F.lit(True)
-    return F.col("x").between(F.lit(a), F.lit(b))
+def _between(c: str, low: float | None, high: float | None) -> Column:
+    inside = F.col(c).isNotNull()
+    if low is not None:
+        inside &= F.col(c) > low
+    return inside if high is None else inside & (F.col(c) < high)
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],

@@ -145,9 +145,9 @@ def fit_quantile_boost(train: DataFrame, valid: DataFrame, features: list[str],
                 arr = per.setdefault(r["f"], np.zeros((len(edges[r["f"]]) + 1, 2)))
                 arr[r["b"]] = (r["g"], r["h"])
             if depth == 0 and n_valid > 0:
-                cur = history[-1]
-                if best_loss is None or cur < best_loss - 1e-12:
-                    best_loss, best_round, since_best = cur, len(trees), 0
+                loss = history[-1]
+                if best_loss is None or loss < best_loss - 1e-12:
+                    best_loss, best_round, since_best = loss, len(trees), 0
                 else:
                     since_best += 1
                 if since_best >= patience:

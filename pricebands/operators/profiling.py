@@ -152,7 +152,7 @@ def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
     ranked = number_series(counts.withColumn("_neg", -F.col("rows")), "column_name",
                            ["_neg", "value"], seq="rank")
-    return ranked.select("column_name", "value", "rows", "rank")
+    return ranked.select("column_name", "value", "rows", F.col("rank").cast("int").alias("rank"))
 
 
 def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:

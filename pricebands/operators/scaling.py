@@ -26,8 +26,8 @@ def fit_standard(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None
 
 def standard_columns(params: dict[str, tuple[float | None, float]], suffix: str = "_scaled"
                      ) -> dict[str, Column]:
-    return {f"{c}{suffix}": (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in params.items()
-            if m is not None}
+    """Scaled columns; one that was fitted on no value is null."""
+    return {f"{c}{suffix}": (F.col(c) - F.lit(m).cast("double")) / F.lit(s) for c, (m, s) in params.items()}
 
 
 def fit_robust(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float]]:
@@ -43,8 +43,8 @@ def fit_robust(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None,
 
 def robust_columns(params: dict[str, tuple[float | None, float]], suffix: str = "_robust"
                    ) -> dict[str, Column]:
-    return {f"{c}{suffix}": (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in params.items()
-            if m is not None}
+    """Scaled columns; one that was fitted on no value is null."""
+    return {f"{c}{suffix}": (F.col(c) - F.lit(m).cast("double")) / F.lit(s) for c, (m, s) in params.items()}
 
 
 class PCAFit:

@@ -50,7 +50,7 @@ def number_series(df: DataFrame, key: str, order: list[str], seq: str = "seq",
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     out = tagged.join(spans.select("_part", key, "_first", "_before"), ["_part", key])
-    return (out.withColumn(seq, (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("int"))
+    return (out.withColumn(seq, (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("long"))
                .drop("_part", "_mid", "_first", "_before"))
 
 

@@ -91,7 +91,8 @@ def check_submissions_stream(spark: SparkSession, source_dir: str, schema: T.Str
               .parquet(f"{quarantine_dir}/batch={batch_id}")
         keys = tagged.select("submission_id", "row_id", "_known").distinct()
         if _path_exists(spark, keys_dir):
-            seen = spark.read.parquet(keys_dir).where(F.col("batch") < batch_id)
+            # The schema is given because a stopped first batch can leave a folder without files.
+            seen = spark.read.schema(keys.schema.add("batch", "int")).parquet(keys_dir).where(F.col("batch") < batch_id)
             keys = keys.join(seen.select("submission_id", "row_id"), ["submission_id", "row_id"],
                              "left_anti")
         keys.write.mode("overwrite").parquet(f"{keys_dir}/batch={batch_id}")
