@@ -15,6 +15,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
+        # The longest token that ends in the same three bytes; shorter tokens need no entry.
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
@@ -181,13 +186,15 @@ class Encoder:
         self.cut = regex.compile(r"(?= \S)", regex.V1)
         self.matches = _Memo(self._encode_match)
         self.words = _Memo(self._encode_run)
+        self.spaced = _Memo(self._encode_spaced)
 
     def __reduce__(self):
         return Encoder, (self.vocabulary.ranks, self.split.pattern)
 
     def _last_token(self, prefix: bytes) -> int:
         ranks, known, fits = self.vocabulary.ranks.get, self.vocabulary.known.get, self.vocabulary.fits
-        for start in range(max(0, len(prefix) - self.vocabulary.longest), len(prefix)):
+        end = len(prefix)
+        for start in range(max(0, end - self.vocabulary.reach.get(prefix[-3:], 2)), end):
             token = ranks(prefix[start:])
             if token is not None:
                 if not start:
@@ -215,16 +222,20 @@ class Encoder:
     def _encode_run(self, run: str) -> bytes:
         return b"".join([self.matches[m] for m in self.split.findall(run)])
 
+    def _encode_spaced(self, word: str) -> bytes:
+        """A space and a word; letters alone are one match."""
+        return self._encode_match(" " + word) if word.isalpha() else self._encode_run(" " + word)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``, each match of the split pattern encoded on its own."""
         if not text:
             return np.empty(0, np.int32)
         if self.odd_space.search(text):
-            runs = self.cut.split(text)
+            found = map(self.words.__getitem__, self.cut.split(text))
         else:
             first, *rest = text.split(" ")
-            runs = [first, *[" " + w for w in rest]]
-        return np.frombuffer(b"".join([self.words[r] for r in runs]), np.int32)
+            found = [self.words[first], *map(self.spaced.__getitem__, rest)]
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids))
@@ -252,6 +263,15 @@ def encode_documents(docs: DataFrame, text: str = "text", ranks_path: str | None
     return add_columns(docs, text, f"`{ids}` array<int>", make)
 
 
+def joined(table: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The bytes of each row's ids, one after the other; null ids give no bytes."""
+    tokens = table.take(ids.flatten())
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+    # The tokens lie end to end in one buffer, so a row is the stretch from its first token to its last.
+    offsets = np.frombuffer(tokens.buffers()[1], np.int32)[ends] if len(tokens) else np.zeros(len(ends), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+
+
 def decode_documents(docs: DataFrame, ids: str = "token_ids", ranks_path: str | None = None,
                      data: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids in column ``ids`` stand for; null ids give no bytes."""
@@ -261,13 +281,12 @@ def decode_documents(docs: DataFrame, ids: str = "token_ids", ranks_path: str |
     keep = [i for i, c in enumerate(docs.columns) if c.lower() != data.lower()]
 
     def run(batches):
-        table = [token for token, _ in sorted(shared.value.items(), key=lambda x: x[1])]
+        table = pa.array([token for token, _ in sorted(shared.value.items(), key=lambda x: x[1])], pa.binary())
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                made = [b"".join(map(table.__getitem__, x or ())) for x in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in keep] + [pa.array(made, pa.binary())], names)
+                    [part.column(i) for i in keep] + [joined(table, part.column(at))], names)
 
     return docs.mapInArrow(run, schema)
 

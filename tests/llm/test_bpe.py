@@ -51,3 +51,8 @@ def test_documents_round_trip(spark):
     for row in rows:
         assert hashlib.sha256(row.decoded).digest() == hashlib.sha256((row.text or "").encode()).digest()
     assert encode_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_without_tokens_decode_to_nothing(spark):
+    rows = decode_documents(encode_documents(documents(spark, [None, ""]).coalesce(1))).collect()
+    assert [bytes(r.decoded) for r in rows] == [b"", b""]
