@@ -26,7 +26,7 @@ from pricebands.llm.batches import add_columns, as_strings
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Distinct words whose encoding a task remembers before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 # Longer matches of the split pattern get a prefix table of their own.
 SHORT_BYTES = 64
 MEMO_PAIRS = 500_000
