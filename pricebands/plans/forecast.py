@@ -1,49 +1,82 @@
 """Price interval forecasts for request rows, and their backtest.
 
-The forecaster learns each product's price level from the labelled history:
-the training rows are trimmed to the 3%-97% range of price_p05 and then of
-price_p95, and each bound is encoded by product with the sigmoid-smoothed mean
-(a product with few rows leans on the global mean, one without history gets
-the global mean). The two encodings are repaired into a proper interval,
-lower strictly below upper. Every step is a filter, a grouped aggregate or a
-many-to-one join on product_id, so the work is spread over the cluster and a
-request row is never dropped: missing measures, null categories and unseen
-products all fall back to the global level.
+The forecaster learns from labelled history trimmed to the 3%-97% range of
+price_p05 and then of price_p95. Each product has a price level: its smoothed
+mean of each bound, which leans on the global mean for a product with few rows
+and is the global mean for one without history. Boosted trees then learn how a
+day departs from that level, from its calendar fields, holiday and promotion
+flags, weather, stores and categories. The sum is repaired into a proper
+interval, lower strictly below upper. A request row is never dropped: missing
+measures and null categories have their own branch in the trees.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebands.functions.intervals import repair_lower, repair_upper
 from pricebands.operators import cleaning, encoding
-from pricebands.plans.scoring import CUTOFF, ENCODING_BACKTEST_SQL, iou_by_group
+from pricebands.operators.trees import Rule, Trees, fit_trees
+from pricebands.plans.scoring import CUTOFF, iou_by_group
 from pricebands.plans.submissions import interval_summary_of, write_submission_csv
-from pricebands.session import scratch_path
+from pricebands.session import scratch_path, stored
 from pricebands.sources.tables import TARGETS, current_history, labelled_history, requests
 
 SMOOTHING = 10.0
-_E05 = "product_id_target_mean_price_p05"
-_E95 = "product_id_target_mean_price_p95"
-
-
-def fit_product_levels(train: DataFrame, smoothing: float = SMOOTHING):
-    """Trims the labelled training rows and learns the smoothed per-product
-    means of both bounds; returns (global means, per-product tables)."""
-    trimmed = cleaning.trim_percentile(train.select("product_id", *TARGETS), TARGETS, 0.03, 0.97)
-    return encoding.fit_target_encoding(trimmed, ["product_id"], TARGETS, smoothing)
+# Departures from the level are learnt until the last days of the training rows gain no more from them.
+DEPARTURES = Rule(trees=500, rate=0.05, tau=0.5, max_depth=5, max_leaves=15, min_leaf=20, row_share=0.8,
+                  tree_features=0.8, patience=30)
+CHECK_DAYS = 7
+TOP_FEATURES = 30
+_LEVELS = [f"product_id_target_mean_{t}" for t in TARGETS]
+
+
+@dataclass
+class Forecaster:
+    """Price levels by product, and one tree model per bound for the departures from them."""
+    means: dict[str, float | None]
+    tables: dict[str, DataFrame]
+    departures: list[Trees]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """One forecast interval for each of ``rows``: row_id, price_p05, price_p95."""
+        level = with_levels(rows, self.means, self.tables)
+        low, high = (F.col(c) + m.predict_column() for c, m in zip(_LEVELS, self.departures))
+        both = level.select("row_id", low.alias("_lo"), high.alias("_hi"))
+        return both.select("row_id", repair_lower("_lo", "_hi").alias("price_p05"),
+                           repair_upper("_lo", "_hi").alias("price_p95"))
+
+    def top_features(self, n: int = TOP_FEATURES) -> list[tuple[str, int]]:
+        """The features that the lower bound's trees split on most, with their splits."""
+        return sorted(self.departures[0].split_counts().items(), key=lambda c: (-c[1], c[0]))[:n]
+
+
+def with_levels(rows: DataFrame, means: dict, tables: dict) -> DataFrame:
+    return encoding.apply_target_encoding(rows, ["product_id"], TARGETS, means, tables)
+
+
+def fit_forecaster(train: DataFrame, features: list[str], smoothing: float = SMOOTHING) -> Forecaster:
+    """Learns levels and departures from labelled rows, which are passed over several times."""
+    trimmed = cleaning.trim_percentile(train, TARGETS, 0.03, 0.97)
+    means, tables = encoding.fit_target_encoding(trimmed, ["product_id"], TARGETS, smoothing)
+    # Rounded, since the last digits of a mean depend on the order in which rows are added up.
+    rest = with_levels(trimmed, means, tables).select(
+        "row_id", "dt", *features, *(F.round(F.col(t) - F.col(c), 9).alias(t) for t, c in zip(TARGETS, _LEVELS)))
+    last = trimmed.agg(F.max("dt")).first()[0]
+    if last is None:
+        raise ValueError("no labelled history row has both prices")
+    recent = F.col("dt") > F.lit(last - _dt.timedelta(days=CHECK_DAYS))
+    models = fit_trees(rest.where(~recent), rest.where(recent), features, TARGETS, [DEPARTURES] * 2)
+    return Forecaster(means, tables, models)
 
 
 def forecast_rows(train: DataFrame, score: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """One forecast interval per ``score`` row: row_id, price_p05, price_p95."""
-    means, tables = fit_product_levels(train, smoothing)
-    enc = encoding.apply_target_encoding(score.select("row_id", "product_id"), ["product_id"],
-                                         TARGETS, means, tables)
-    return enc.select("row_id", repair_lower(_E05, _E95).alias("price_p05"),
-                      repair_upper(_E05, _E95).alias("price_p95"))
+    return fit_forecaster(train, cleaning.align_features(train, score), smoothing).predict(score)
 
 
 def trim_counts(train: DataFrame) -> DataFrame:
@@ -55,13 +88,34 @@ def trim_counts(train: DataFrame) -> DataFrame:
                        .alias("removed_share"))
 
 
+def forecast_summary(forecasts: DataFrame) -> DataFrame:
+    """Mean lower bound, mean upper bound and mean width of a forecast."""
+    return interval_summary_of(forecasts.withColumn("submission_id", F.lit("forecast")))
+
+
+def forecast_report(train: DataFrame, model: Forecaster, forecasts: DataFrame) -> DataFrame:
+    """``figure`` and ``value``: rows trimmed and their share, mean bounds and width, splits of the top features."""
+    trimmed, summary = trim_counts(train).first(), forecast_summary(forecasts).first()
+    figures = [("rows trimmed", trimmed["removed"]), ("share trimmed", trimmed["removed_share"]),
+               *((c.replace("_", " "), summary[c]) for c in ("mean_p05", "mean_p95", "mean_width")),
+               *((f"splits on {name}", n) for name, n in model.top_features())]
+    return train.sparkSession.createDataFrame(
+        [(name, None if value is None else float(value)) for name, value in figures], "figure string, value double")
+
+
 def forecast_intervals_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Forecasts every request row, writes ``row_id, price_p05, price_p95`` as
-    CSV with a header to ``out_dir`` (replacing earlier output; the file
-    committer publishes it only when complete, so a rerun after a stop leaves
-    one whole output) and returns the written rows."""
-    fc = forecast_rows(labelled_history(spark, root), requests(spark, root))
-    return write_submission_csv(fc, out_dir)
+    """Forecasts every request row and returns the rows written.
+
+    ``out_dir/submission`` gets ``row_id, price_p05, price_p95`` as CSV with a
+    header, ``out_dir/report`` the figures of ``forecast_report`` as JSON. Both
+    replace earlier output and are published only when complete, so a rerun
+    after a stop leaves one whole output.
+    """
+    train, score = stored(labelled_history(spark, root), "labelled"), requests(spark, root)
+    model = fit_forecaster(train, cleaning.align_features(train, score))
+    written = write_submission_csv(model.predict(score), f"{out_dir}/submission")
+    forecast_report(train, model, written).coalesce(1).write.mode("overwrite").json(f"{out_dir}/report")
+    return written
 
 
 def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -70,15 +124,10 @@ def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
     return forecast_intervals_to(spark, root, scratch_path(spark, "forecast"))
 
 
-def forecast_summary(forecasts: DataFrame) -> DataFrame:
-    """Mean lower bound, mean upper bound and mean width of a forecast."""
-    return interval_summary_of(forecasts.withColumn("submission_id", F.lit("forecast")))
-
-
 def evaluation_split(spark: SparkSession, root: str, cutoff: _dt.date = CUTOFF):
     """(training rows before the cutoff, evaluation rows from it on with both
     prices present and price_p05 <= price_p95)."""
-    cur = current_history(spark, root)
+    cur = stored(current_history(spark, root), "current")
     train = cur.where((F.col("dt") < F.lit(cutoff)) & F.col("price_p05").isNotNull()
                       & F.col("price_p95").isNotNull())
     evals = cur.where((F.col("dt") >= F.lit(cutoff)) & F.col("price_p05").isNotNull()
@@ -106,11 +155,3 @@ def constant_backtest(spark: SparkSession, root: str, cutoff: _dt.date = CUTOFF)
     scored = evals.select("management_group_id", *TARGETS).withColumns(
         {"lo": F.lit(q["lo"]).cast("double"), "hi": F.lit(q["hi"]).cast("double")})
     return iou_by_group(scored, "management_group_id", "lo", "hi")
-
-
-# Reference SQL (DuckDB) for forecast_backtest: the product-level forecast
-# scored like the encoding backtest, on evaluation rows whose observed
-# interval is proper (price_p05 <= price_p95).
-FORECAST_BACKTEST_SQL = ENCODING_BACKTEST_SQL.replace(
-    "WHERE l.dt >= DATE '2024-05-11'",
-    "WHERE l.dt >= DATE '2024-05-11' AND l.price_p05 <= l.price_p95")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricebands.session import scratch_path
 from pricebands.sources import ingest, upsert
+from pricebands.sources.csv_files import SCHEMAS, read_csv
 from pricebands.sources.tables import HISTORY, nan_to_null, parse_date, read_table
 
 
@@ -21,6 +22,20 @@ def load_price_requests(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_requests(spark, root, f"{base}/table", f"{base}/quarantine")
 
 
+def load_csv_files(spark: SparkSession, csv_root: str, out_dir: str) -> DataFrame:
+    """Typed tables from folders of CSV files, and the history among them.
+
+    Reads ``price_history``, ``price_requests`` and ``submission_template`` under
+    ``csv_root``. Each table is written to ``out_dir/<name>``, and its unusable
+    records with their reasons to ``out_dir/<name>-quarantine``.
+    """
+    for name, schema in SCHEMAS.items():
+        good, bad = ingest.split_feed(read_csv(spark, f"{csv_root}/{name}", schema))
+        good.write.parquet(f"{out_dir}/{name}")
+        bad.write.parquet(f"{out_dir}/{name}-quarantine")
+    return spark.read.parquet(f"{out_dir}/{HISTORY}")
+
+
 def typed_feed(df: DataFrame) -> DataFrame:
     return parse_date(nan_to_null(df))
 

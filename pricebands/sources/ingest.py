@@ -16,23 +16,30 @@ from pricebands.sources.tables import HISTORY, REQUESTS, nan_to_null, read_table
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def rejection_reason(dt: str = "dt", keys: tuple[str, ...] = ("row_id", "product_id")) -> Column:
-    """Null for a usable row, else the first failed check."""
-    d = F.col(dt)
-    valid_date = d.isNotNull() & d.rlike(DATE_TEXT) & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
-    reason = F.when(~F.coalesce(valid_date, F.lit(False)), F.lit("invalid dt"))
+def rejection_reason(columns: list[str], keys: tuple[str, ...] = ("row_id", "product_id")) -> Column:
+    """Null for a usable row, else the first failed check; checks need their column among ``columns``.
+
+    A ``problem`` that a reader found comes first.
+    """
+    reason = F.when(F.col("problem").isNotNull(), F.col("problem")) if "problem" in columns else F.when(F.lit(False), "")
+    if "dt" in columns:
+        d = F.col("dt")
+        valid_date = d.isNotNull() & d.rlike(DATE_TEXT) & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
+        reason = reason.when(~F.coalesce(valid_date, F.lit(False)), F.lit("invalid dt"))
     for k in keys:
-        reason = reason.when(F.col(k).isNull(), F.lit(f"null {k}"))
+        if k in columns:
+            reason = reason.when(F.col(k).isNull(), F.lit(f"null {k}"))
     return reason
 
 
 def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed usable rows in input column order, quarantined rows + reason)."""
-    tagged = raw.withColumn("_reason", rejection_reason())
+    columns = [c for c in raw.columns if c != "problem"]
+    tagged = raw.withColumn("_reason", rejection_reason(raw.columns)).select(*columns, "_reason")
     good = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    good = nan_to_null(good.withColumn("dt", F.to_date("dt", "yyyy-MM-dd")))
+    good = nan_to_null(good.withColumn("dt", F.to_date("dt", "yyyy-MM-dd")) if "dt" in columns else good)
     bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return good.select(*raw.columns), bad
+    return good.select(*columns), bad
 
 
 def ingest_history(spark: SparkSession, root: str, out_dir: str, quarantine_dir: str) -> DataFrame:
