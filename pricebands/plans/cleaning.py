@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebands.operators import cleaning
+from pricebands.session import stored
 from pricebands.sources.tables import (CURRENT_HISTORY_SQL, MEASURES, REQUESTS_SQL, TARGETS,
                                        current_history, history_raw,
                                        read_table, REQUESTS, requests, submissions)
@@ -14,20 +15,20 @@ from pricebands.sources.tables import (CURRENT_HISTORY_SQL, MEASURES, REQUESTS_S
 def trim_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Current history rows inside the 3%-97% range of price_p05, then of
     price_p95 among the survivors."""
-    cur = current_history(spark, root).select("row_id", *TARGETS)
+    cur = stored(current_history(spark, root).select("row_id", *TARGETS), "current")
     return cleaning.trim_percentile(cur, TARGETS, 0.03, 0.97)
 
 
 def approx_trim_percentile(spark: SparkSession, root: str) -> DataFrame:
     """The same trim with one-pass sketched cut points (rank error <= 0.005 n
     per step, here 1 / 10,000), for inputs too large for exact quantiles."""
-    cur = current_history(spark, root).select("row_id", *TARGETS)
+    cur = stored(current_history(spark, root).select("row_id", *TARGETS), "current")
     return cleaning.trim_percentile(cur, TARGETS, 0.03, 0.97, approximate=True, accuracy=10_000)
 
 
 def trim_report(spark: SparkSession, root: str) -> DataFrame:
     """How many current history rows the two-step price trim removes."""
-    cur = current_history(spark, root).select("row_id", *TARGETS)
+    cur = stored(current_history(spark, root).select("row_id", *TARGETS), "current")
     kept = cleaning.trim_condition(cleaning.fit_trim(cur, TARGETS, 0.03, 0.97))
     agg = cur.agg(F.count(F.lit(1)).alias("before"), F.count_if(kept).alias("after"))
     return agg.select(
@@ -38,7 +39,7 @@ def trim_report(spark: SparkSession, root: str) -> DataFrame:
 
 def winsorize(spark: SparkSession, root: str) -> DataFrame:
     """Each measure clipped to its own 1% and 99% quantiles."""
-    cur = current_history(spark, root).select("row_id", *MEASURES)
+    cur = stored(current_history(spark, root).select("row_id", *MEASURES), "current")
     return cleaning.winsorize(cur, MEASURES, 0.01, 0.99)
 
 

@@ -11,6 +11,7 @@ from pricebands.functions import calendar, weather
 from pricebands.functions.stats import sample_std_or_zero
 from pricebands.operators import encoding
 from pricebands.operators.series import average_rank
+from pricebands.session import stored
 from pricebands.sources.tables import (CATEGORY_LEVELS, CURRENT_HISTORY_SQL, KEYS, MEASURES,
                                        REQUESTS_SQL, TARGETS, current_history, requests)
 
@@ -46,15 +47,14 @@ def shifted_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequency_encode(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_history(spark, root).select("row_id", *KEYS)
+    cur = stored(current_history(spark, root).select("row_id", *KEYS), "current")
     return encoding.frequency_encode(cur, KEYS)
 
 
 def product_group_stats(spark: SparkSession, root: str) -> DataFrame:
     """Each row's product means of temperature, humidity and stores, the
     product's temperature spread, and the row's deviation from the means."""
-    cur = current_history(spark, root).select("row_id", "product_id", "avg_temperature",
-                                              "avg_humidity", "n_stores")
+    cur = stored(current_history(spark, root).select("row_id", "product_id", "avg_temperature", "avg_humidity", "n_stores"), "current")
     stats = encoding.group_means(cur, "product_id", {
         "product_mean_temp": F.avg("avg_temperature"),
         "product_std_temp": sample_std_or_zero(F.col("avg_temperature")),
@@ -71,8 +71,7 @@ def product_group_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_group_stats(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_history(spark, root).select("row_id", *CATEGORY_LEVELS, "avg_temperature",
-                                              "n_stores")
+    cur = stored(current_history(spark, root).select("row_id", *CATEGORY_LEVELS, "avg_temperature", "n_stores"), "current")
     out = cur
     for lvl in CATEGORY_LEVELS:
         stats = encoding.group_means(cur, lvl, {f"{lvl}_mean_temp": F.avg("avg_temperature"),
@@ -85,8 +84,7 @@ def category_group_stats(spark: SparkSession, root: str) -> DataFrame:
 def group_pct_rank(spark: SparkSession, root: str) -> DataFrame:
     """Average-tie rank of temperature, humidity and stores within the
     product, divided by the product's non-null count."""
-    cur = current_history(spark, root).select("row_id", "product_id", "avg_temperature",
-                                              "avg_humidity", "n_stores")
+    cur = stored(current_history(spark, root).select("row_id", "product_id", "avg_temperature", "avg_humidity", "n_stores"), "current")
     parts = [average_rank(cur, "product_id", c, out)
              for c, out in [("avg_temperature", "temp_rank"), ("avg_humidity", "humidity_rank"),
                             ("n_stores", "n_stores_rank")]]
@@ -96,7 +94,7 @@ def group_pct_rank(spark: SparkSession, root: str) -> DataFrame:
 def target_encode(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed target mean and spread of history prices per key, looked up
     for every request row."""
-    hist = current_history(spark, root).select(*KEYS, *TARGETS)
+    hist = stored(current_history(spark, root).select(*KEYS, *TARGETS), "current")
     means, tables = encoding.fit_target_encoding(hist, KEYS, TARGETS, 10.0)
     req = requests(spark, root).select("row_id", *KEYS)
     out = encoding.apply_target_encoding(req, KEYS, TARGETS, means, tables)

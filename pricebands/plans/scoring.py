@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricebands.functions.intervals import interval_iou, repair_lower, repair_upper
 from pricebands.operators import cleaning, encoding
 from pricebands.operators.series import block_frame, number_series
+from pricebands.session import stored
 from pricebands.sources.tables import CURRENT_HISTORY_SQL, TARGETS, current_history, labelled_history
 
 CUTOFF = _dt.date(2024, 5, 11)
@@ -34,8 +35,7 @@ def product_encoding_backtest(spark: SparkSession, root: str, cutoff: _dt.date =
     global mean. The two encodings, repaired into a proper interval, are
     scored against the observed prices of the rows from the cutoff on.
     """
-    lab = labelled_history(spark, root).select("row_id", "dt", "product_id",
-                                               "management_group_id", *TARGETS)
+    lab = stored(labelled_history(spark, root).select("row_id", "dt", "product_id", "management_group_id", *TARGETS), "current")
     train = lab.where(F.col("dt") < F.lit(cutoff))
     train = cleaning.trim_percentile(train, TARGETS, 0.03, 0.97)
     means, tables = encoding.fit_target_encoding(train, ["product_id"], TARGETS, smoothing)

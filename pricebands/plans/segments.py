@@ -11,6 +11,7 @@ from pricebands.operators.anomalies import fit_isolation_forest
 from pricebands.operators.cleaning import fill_constant
 from pricebands.plans.features import PRODUCT_PROFILE
 from pricebands.operators.encoding import profile
+from pricebands.session import stored
 from pricebands.sources.tables import (CURRENT_HISTORY_SQL, MEASURES, REQUESTS_SQL, WEATHER,
                                        current_history, requests)
 
@@ -26,13 +27,13 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_history(spark, root).select("row_id", *MEASURES)
+    cur = stored(current_history(spark, root).select("row_id", *MEASURES), "current")
     params = scaling.fit_robust(cur, MEASURES)
     return cur.select("row_id", *[e.alias(n) for n, e in scaling.robust_columns(params).items()])
 
 
 def _weather_fit(spark: SparkSession, root: str):
-    cur = current_history(spark, root).select("row_id", *WEATHER)
+    cur = stored(current_history(spark, root).select("row_id", *WEATHER), "current")
     return cur, scaling.fit_pca(cur, WEATHER)
 
 
