@@ -19,8 +19,9 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 NOT_WORD_CHARS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, and UTF-8 continuation bytes
 # From so many bytes on, the lowest and highest ratio of text size to compressed size that prose has.
-BANDS = [(0, 0.0, 3.0), (300, 1.1, 2.6), (1_000, 1.2, 2.8), (3_000, 1.3, 3.1), (10_000, 1.4, 3.6),
-         (100_000, 1.4, 4.5)]
+# Words of eight random letters and digits stay below the lowest ratio from 400 bytes on.
+BANDS = [(0, 0.0, 3.0), (300, 1.15, 2.6), (400, 1.24, 2.6), (500, 1.3, 2.6), (700, 1.37, 2.6), (1_000, 1.45, 2.8),
+         (3_000, 1.5, 3.1), (10_000, 1.5, 3.6), (100_000, 1.5, 4.5)]
 CHUNK_BYTES = 2_000
 # A text is rejected if more than this share of its full chunks lies outside their band.
 MAX_BAD_CHUNKS = 0.25

@@ -1,6 +1,8 @@
+import base64
 import collections
 import random
 import re
+import string
 
 from pricebands.llm import quality
 from tests.llm.tables import ODD_TEXTS, documents, prose
@@ -34,3 +36,17 @@ def test_prose_is_kept_and_repetitive_or_random_text_is_not(spark):
     texts = [prose(2, 100), prose(3, 5_000, vocabulary), "so it goes on " * 200, prose(1, 300) + part, prose(4, 20), noise]
     kept = [x.kept for x in quality.add_quality(documents(spark, texts)).collect()]
     assert kept == [True, True, False, False, False, False]
+
+
+def test_encoded_and_random_text_is_not_kept_at_any_length(spark):
+    # Base64 lines and random words, made up for the test.
+    r = random.Random(7)
+    encoded = base64.encodebytes(r.randbytes(30_000)).decode()
+    noise = " ".join("".join(r.choices(string.ascii_letters + string.digits, k=8)) for _ in range(20_000))
+    vocabulary = ["".join(r.choices("eeeettaaooiinnsshhrrddllcumwfgypbvk", k=r.randrange(1, 8))) for _ in range(3_000)]
+    sound = [prose(i, n, vocabulary) for i, n in enumerate((60, 100, 200, 600, 2_000))]
+    bad = [noise[:n] for n in (460, 499, 700, 999, 1_000, 2_000, 2_999, 4_000, 9_500, 100_000)]
+    bad += [encoded[:n] for n in (4_000, 9_500, 30_000)] + [prose(8, 1_600, vocabulary) + encoded[:30_000]]
+    rows = quality.add_quality(documents(spark, sound + bad)).orderBy("doc_id").collect()
+    assert [x.kept for x in rows] == [True] * len(sound) + [False] * len(bad)
+    assert rows[-1].n_bad_chunks >= 14
