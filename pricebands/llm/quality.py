@@ -23,7 +23,7 @@ NOT_WORD_CHARS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, a
 BANDS = [(0, 0.0, 3.0), (300, 1.15, 2.6), (400, 1.24, 2.6), (500, 1.3, 2.6), (700, 1.37, 2.6), (1_000, 1.45, 2.8),
          (3_000, 1.5, 3.1), (10_000, 1.5, 3.6), (100_000, 1.5, 4.5)]
 CHUNK_BYTES = 2_000
-# A text is rejected if more than this share of its full chunks lies outside their band.
+# A text is rejected if more than this share of it lies in chunks outside their band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
 
@@ -56,11 +56,13 @@ def measure(text: bytes, compress) -> tuple:
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words)
     ratio = len(text) / len(compress(text)) if text else 0.0
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compress(c))) for c in chunks)
-    sound = in_band(len(text), ratio) and bad <= MAX_BAD_CHUNKS * len(chunks)
+    # The last chunk ends with the text and counts for what the one before it leaves over.
+    ends = [min(i + CHUNK_BYTES, len(text)) for i in range(0, len(text), CHUNK_BYTES)] if len(text) >= CHUNK_BYTES else []
+    bad = [e for e in ends if not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compress(text[e - CHUNK_BYTES:e])))]
+    bad_bytes = sum((e - 1) % CHUNK_BYTES + 1 for e in bad)
+    sound = in_band(len(text), ratio) and bad_bytes <= MAX_BAD_CHUNKS * len(text)
     return (len(words), len(text.translate(None, NOT_WORD_CHARS)), len(text) - len(text.translate(None, SYMBOLS)),
-            len(lines) - len(set(lines)), repeats, failed, sound and not failed, ratio, bad)
+            len(lines) - len(set(lines)), repeats, failed, sound and not failed, ratio, len(bad))
 
 
 def add_quality(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -50,3 +50,14 @@ def test_encoded_and_random_text_is_not_kept_at_any_length(spark):
     rows = quality.add_quality(documents(spark, sound + bad)).orderBy("doc_id").collect()
     assert [x.kept for x in rows] == [True] * len(sound) + [False] * len(bad)
     assert rows[-1].n_bad_chunks >= 14
+
+
+def test_the_end_of_a_text_is_checked_too(spark):
+    # Random characters, made up for the test.
+    r = random.Random(9)
+    vocabulary = ["".join(r.choices("eeeettaaooiinnsshhrrddllcumwfgypbvk", k=r.randrange(1, 8))) for _ in range(100)]
+    sound = prose(1, 1_000, vocabulary)
+    noise = "".join(r.choices(string.ascii_letters + string.digits, k=1_897))
+    rows = quality.add_quality(documents(spark, [sound[:3_897], sound[:2_000] + noise])).orderBy("doc_id").collect()
+    assert [(x.kept, x.n_bad_chunks) for x in rows] == [(True, 0), (False, 1)]
+    assert rows[1].compression_ratio > 1.5
