@@ -4,10 +4,13 @@ Patterns find well-formed e-mail and IP addresses, card and phone numbers. A
 partial or differently written repeat ("555-0100" after "+1 (202) 555-0100")
 escapes them. Tokens with a digit or ``@`` are therefore also labelled by a
 conditional random field. Its factors are the shape of a token, neighbouring
-tokens, and pairs of tokens with the same digits or address anywhere in the
-document. These distant links make the field loopy; messages are passed along all
-links until equal tokens agree. All weights are fitted one factor at a time
-from counts of the patterns' labels over all documents.
+tokens, and tokens with the same digits or address anywhere in the document.
+Equal tokens share one more node, so each repeat is two links from every other,
+however many there are. These distant links make the field loopy; messages are
+passed along all links until they stop changing. All weights are fitted one factor
+at a time from counts of the patterns' labels over all documents. A token without
+a label that equals a labelled one, or that a pattern matches only when it stands
+alone, is what the patterns miss, so it isn't counted.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ EDGE = " .,;:!?\"'()[]{}<>#*$%&|="
 
 # Token shapes whose weights are kept, most frequent first; rarer ones say nothing.
 MAX_SHAPES = 5_000
-ROUNDS = 10
+# Messages are at rest when no log weight in them changes by more than this.
+AT_REST = 1e-3
+# Messages can swing on loops; after so many rounds each step is a little shorter than the last.
+FREE_ROUNDS = 200
 MIN_PROBABILITY = 0.9
 
 
@@ -80,20 +86,38 @@ def shape(token: str) -> str:
 
 
 class Graph:
-    """Tokens with a digit or ``@`` of some texts, their pattern labels and the links between them."""
+    """Tokens with a digit or ``@`` of some texts, their pattern labels and the links between them.
+
+    Nodes from ``len(start)`` on are shared by the equal tokens of a text. They
+    have the label that a pattern gave most of these, or 0 if none has one.
+    """
 
     def __init__(self, texts: list[str]):
         self.spans, self.text_of, self.start, self.end = [], [], [], []
-        self.shapes, self.labels, self.links = [], [], [[], []]
+        self.shapes, self.labels, self.links, self.equal, self.missed = [], [], [[], []], [], []
         for i, text in enumerate(texts):
             self.spans.append(spans := pattern_spans(text))
             if "@" in text or DIGIT.search(text):
                 self._add(i, text, spans)
-        self.labels = np.array(self.labels, int)
+        self._share()
         self.links = [np.array(x, int).reshape(-1, 2) for x in self.links]
 
+    def _share(self) -> None:
+        """Adds the shared nodes, and marks the tokens whose own label is ``clear``."""
+        labels, self.text_of = self.labels, np.array(self.text_of, int)
+        clear, shared = np.ones(len(labels), bool), []
+        clear[np.array(self.missed, int)] = False
+        for nodes in self.equal:
+            found = Counter(labels[n] for n in nodes if labels[n])
+            self.links[1] += [(n, len(labels) + len(shared)) for n in nodes]
+            shared.append(min(found, key=lambda b: (-found[b], b)) if found else 0)
+            if found:
+                clear[[n for n in nodes if not labels[n]]] = False
+        self.text_of = np.append(self.text_of, self.text_of[[nodes[0] for nodes in self.equal]]) if shared else self.text_of
+        self.labels, self.clear = np.array(labels + shared, int), np.append(clear, np.ones(len(shared), bool))
+
     def _add(self, i: int, text: str, spans: list[tuple[int, int, int]]) -> None:
-        seen: dict[str, int] = {}
+        seen: dict[str, list[int]] = {}
         before, span = None, 0
         by_end = sorted(spans, key=lambda s: s[2])
         for word, m in enumerate(TOKEN.finditer(text)):
@@ -110,14 +134,15 @@ class Graph:
             self.end.append(end)
             self.shapes.append(shape(token))
             self.labels.append(over[1] + 1 if over else 0)
+            if not over and pattern_spans(token):
+                self.missed.append(node)
             if before == word - 1:
                 self.links[0].append((node - 1, node))
             before = word
             key = token.lower() if "@" in token else "".join(DIGIT.findall(token))
             if len(key) >= 6:
-                if key in seen:
-                    self.links[1].append((seen[key], node))
-                seen[key] = node
+                seen.setdefault(key, []).append(node)
+        self.equal += [nodes for nodes in seen.values() if len(nodes) > 1]
 
 
 def fit_field(docs: DataFrame, text: str = "text") -> dict:
@@ -130,8 +155,9 @@ def fit_field(docs: DataFrame, text: str = "text") -> dict:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 graph, found = Graph(as_strings(batch.column(0).slice(start, 1000))), Counter()
-                found.update(("shape", s, 0, b) for s, b in zip(graph.shapes, graph.labels.tolist()))
+                found.update(("shape", s, 0, b) for s, b, c in zip(graph.shapes, graph.labels.tolist(), graph.clear) if c)
                 for kind, links in zip(("next", "same"), graph.links):
+                    links = links[graph.clear[links].all(axis=1)]
                     found.update((kind, "", a, b) for a, b in graph.labels[links].tolist())
                 rows = list(zip(*((*key, n) for key, n in found.items()))) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
@@ -146,21 +172,24 @@ def fit_field(docs: DataFrame, text: str = "text") -> dict:
         .orderBy(F.col("factor") == "shape", F.desc("n"), "shape").limit(MAX_SHAPES + 2).collect())
     tables = {(r[0], r[1]): np.array(r[2:-1], float).reshape(len(labels), -1) for r in rows}
     weights = {"shapes": {s: np.log((t[0] + 0.1) / (t[0] + 0.1).sum()) for (f, s), t in tables.items() if f == "shape"}}
-    for factor in ("next", "same"):
-        joint = tables.get((factor, ""), np.zeros((len(labels), len(labels)))) + 0.1
+    for factor, unseen in (("next", 0.1), ("same", 0.01)):  # equal tokens hardly ever differ
+        joint = tables.get((factor, ""), np.zeros((len(labels), len(labels)))) + unseen
         joint /= joint.sum()
+        if factor == "same":
+            weights["shared"] = np.log(joint.sum(0))
         weights[factor] = np.log(joint / joint.sum(1, keepdims=True) / joint.sum(0, keepdims=True))
     return weights
 
 
 def label_probabilities(graph: Graph, weights: dict) -> np.ndarray:
-    """Probability of each label for each token, after passing messages along all links.
+    """Probability of each label for each token, after passing messages until they are at rest.
 
     Pattern labels are taken as seen; they inform the other tokens.
     """
     labels = len(KINDS) + 1
     none = np.log(np.append(0.96, np.full(labels - 1, 0.01)))
-    own = np.array([weights["shapes"].get(s, none) for s in graph.shapes]).reshape(-1, labels)
+    own = np.tile(weights.get("shared", none), (len(graph.labels), 1))
+    own[:len(graph.shapes)] = np.array([weights["shapes"].get(s, none) for s in graph.shapes]).reshape(-1, labels)
     seen = graph.labels > 0
     own[seen] = -20.0
     own[seen, graph.labels[seen]] = 0.0
@@ -170,14 +199,28 @@ def label_probabilities(graph: Graph, weights: dict) -> np.ndarray:
     pair = np.concatenate([np.repeat(weights[f][None], len(x), 0) for f, x in zip(("next", "same"), graph.links)])
     pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(to)), len(links))  # the message the other way along the same link
+    # Equal tokens have the same shape, which each knows already: their shared node gets the average of what else they know.
+    known = own[source]
+    known[to >= len(graph.shapes)] = weights.get("shared", none)
+    share = 1 / np.where(to < len(graph.shapes), 1, np.bincount(to, minlength=len(own))[to])[:, None]
     sent = np.zeros((len(to), labels))
-    for _ in range(ROUNDS if len(links) else 0):
-        belief = own.copy()
-        np.add.at(belief, to, sent)
-        new = np.logaddexp.reduce((belief[source] - sent[back])[:, :, None] + pair, axis=1)
-        sent = (sent + new - new.max(1, keepdims=True)) / 2
+    moving, step, rounds = np.arange(len(to)), 0.5, 0  # links of texts whose messages still change
+    while len(moving):
+        heard = np.zeros_like(own)
+        np.add.at(heard, to[moving], sent[moving])
+        old = sent[moving]
+        belief = known[moving] + heard[source[moving]] - sent[back[moving]]
+        new = np.logaddexp.reduce(belief[:, :, None] + pair[moving], axis=1)
+        new = (new - new.max(1, keepdims=True)) * share[moving]
+        sent[moving] = old + step * (new - old)
+        text = graph.text_of[to[moving]]
+        changed = np.zeros(graph.text_of.max() + 1, bool)
+        changed[text[step * np.abs(new - old).max(1) > AT_REST]] = True
+        moving, rounds = moving[changed[text]], rounds + 1
+        step *= 0.98 if rounds > FREE_ROUNDS else 1
     belief = own.copy()
     np.add.at(belief, to, sent)
+    belief = belief[:len(graph.shapes)]
     belief = np.exp(belief - belief.max(1, keepdims=True))
     return belief / belief.sum(1, keepdims=True)
 
@@ -189,7 +232,7 @@ def find_spans(texts: list[str], weights: dict) -> tuple[list, list]:
     if graph.start:
         chance = label_probabilities(graph, weights)
         best = chance.argmax(1)
-        for node in np.flatnonzero((graph.labels == 0) & (best > 0) & (chance.max(1) >= MIN_PROBABILITY)):
+        for node in np.flatnonzero((graph.labels[:len(best)] == 0) & (best > 0) & (chance.max(1) >= MIN_PROBABILITY)):
             every[graph.text_of[node]].append((graph.start[node], int(best[node]) - 1, graph.end[node]))
     return graph.spans, [sorted(s) for s in every]
 

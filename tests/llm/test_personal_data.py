@@ -57,6 +57,16 @@ def test_linked_tokens_agree():
     assert alone[0].argmax() == 0 and linked[0].argmax() == 4
 
 
+def test_every_repeat_of_a_labelled_number_is_found(spark):
+    filler = "plain words without any number " * 5
+    repeats = f"call +1 (202) 555-0100 now {filler}" + f"or 555-0100 {filler}" * 50
+    parts = f"part 773-0155 {filler}" * 50
+    others = [f"call +1 (202) 555-{i:04d} or mail me{i}@mail.example.com about part 77{i % 10}-{i:04d}" for i in range(200, 600)]
+    rows = pii.add_personal_data(documents(spark, [repeats, parts, *others])).orderBy("doc_id").collect()
+    assert rows[0].n_phone == 1 and rows[0].redacted.count("[phone]") == 51 and "555-0100" not in rows[0].redacted
+    assert rows[1].redacted == parts and all("part 77" in r.redacted for r in rows[2:])
+
+
 def test_redaction_and_odd_texts(spark):
     texts = [*ODD_TEXTS, "to a.b@mail.example.com, +1 (202) 555-0100", "9" * 20_000 + ".1.1.1"]
     docs = documents(spark, texts).withColumnRenamed("source", "redacted")
