@@ -14,6 +14,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ WORD_END = "</w>"
 # Longer runs are halved; merging a run directly takes time with the square of its length.
 PIECE = 32
 MEMO_WORDS = 250_000
+# Rows that are decoded together.
+ROWS_AT_ONCE = 500
 # Python counts these four control characters as white space, the tokenizer does not.
 FALSE_SPACES = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"[\s--\x1c-\x1f]+", regex.V1)
@@ -177,17 +180,21 @@ def decode_words(docs: DataFrame, ids: str = "token_ids", path: str | None = Non
     """
     tokens = WordEncoder(load_tokenizer(path)).tokens
     shared = docs.sparkSession.sparkContext.broadcast([tokens.get(i, "") for i in range(max(tokens) + 1)])
-
-    def make():
-        table = pa.array(shared.value, pa.large_string())
-
-        def work(rows):
-            lists = pa.LargeListArray.from_arrays(
-                np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]), table.take(rows.flatten()))
-            return [pc.binary_join(lists, " ").cast(pa.string())]
-        return work
-
-    return add_columns(docs, ids, f"`{decoded}` string", make)
+    keep = [i for i, c in enumerate(docs.columns) if c.lower() != decoded.lower()]
+    at, schema = docs.columns.index(ids), docs.drop(decoded).schema.add(decoded, "string")
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(shared.value, pa.string())
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                rows = part.column(at)
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]).astype(np.int32)
+                texts = pc.binary_join(pa.ListArray.from_arrays(ends, table.take(rows.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] + [texts], names)
+
+    return docs.mapInArrow(run, schema)
 
 
 def word_round_trip_digests(spark, root: str) -> DataFrame:
