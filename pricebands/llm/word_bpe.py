@@ -34,6 +34,8 @@ PIECE = 32
 MEMO_WORDS = 250_000
 # Rows that are decoded together.
 ROWS_AT_ONCE = 500
+# The file's split pattern for lower-case ASCII without white space.
+ASCII_RUNS = "'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
 # Python counts these four control characters as white space, the tokenizer does not.
 FALSE_SPACES = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"[\s--\x1c-\x1f]+", regex.V1)
@@ -61,7 +63,9 @@ class WordEncoder:
         self.added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.tokens |= {i: token for token, i in self.added.items()}
         self.find_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
+        self.ascii_runs = re.compile(ASCII_RUNS).findall
         self.known: dict[str, bytes] = {}
+        self.known_runs: dict[str, bytes] = {}
 
     def __reduce__(self):
         return WordEncoder, (self.file,)
@@ -69,13 +73,15 @@ class WordEncoder:
     def merge_short(self, ids: list[int]) -> list[int]:
         """Applies the merge of lowest rank, the leftmost of equal ones, until none is left."""
         find, none = self.merges.get, 1 << 62
-        while len(ids) > 1:
-            merges = [find(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
-            best = min(merges)
-            if best == none:
-                break
+        merges = [find(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        while merges and (best := min(merges)) < none:
             at = merges.index(best)
-            ids[at:at + 2] = [best & 0xFFFFFFFF]
+            ids[at] = new = best & 0xFFFFFFFF
+            del ids[at + 1], merges[at]
+            if at:
+                merges[at - 1] = find(ids[at - 1] << 32 | new, none)
+            if at < len(merges):
+                merges[at] = find(new << 32 | ids[at + 1], none)
         return ids
 
     def merge_long(self, ids: list[int]) -> list[int]:
@@ -124,13 +130,25 @@ class WordEncoder:
                 return left[:-size] + window + right[size:]
             size *= 2
 
+    def runs(self, word: str) -> list[str]:
+        """The runs of letters, digits and signs in text without white space, as letters of the vocabulary."""
+        if word.isascii() and word.isprintable():  # all versions of Unicode agree on these, and each stands for itself
+            return self.ascii_runs(word.lower())
+        return [run for run, _ in self.split(self.normalize(word))]
+
     def _encode_word(self, word: str) -> bytes:
         """Tokens of text without white space."""
-        ids = array("i")
-        for run, _ in self.split(self.normalize(word)):
-            letters = [*map(self.vocab.__getitem__, run[:-1]), self.vocab[run[-1] + WORD_END]]
-            ids.extend(self.encode_letters(letters))
-        return ids.tobytes()
+        found, known = [], self.known_runs
+        for run in self.runs(word):
+            ids = known.get(run)
+            if ids is None:
+                letters = [*map(self.vocab.__getitem__, run[:-1]), self.vocab[run[-1] + WORD_END]]
+                ids = array("i", self.encode_letters(letters)).tobytes()
+                if len(known) >= MEMO_WORDS:
+                    known.clear()
+                known[run] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def _encode_section(self, text: str) -> bytes:
         known, found = self.known, []
