@@ -20,10 +20,12 @@ to one task, so the series are numbered and windowed in two steps:
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pricebands.session import shuffle_partitions
+from pricebands.session import shuffle_partitions, stored
 
 # Rows per window block; a block and its halo must fit one task comfortably.
 BLOCK_ROWS = 100_000
@@ -168,86 +170,78 @@ def rolling_slope(w: Window, cols: list[str], size: int = 7, seq: str = "seq",
 
 
 # ------------------------------------------------------- unbounded frames
+#
+# A window gives the running values inside a block; what lies before the block
+# comes from a table of one row per (key, block), prefix-summed over the blocks.
 
 
-def expanding_moments(numbered: DataFrame, key: str, cols: list[str], seq: str = "seq",
-                      block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Running mean and sample std of each column from the series start.
+def _own(c: str) -> Column:
+    """The value of ``c`` in the block's own rows; halo rows are counted in the block they come from."""
+    return F.when(~F.col("_halo"), F.col(c))
 
-    Inside a block the window gives (count, mean, M2); blocks before it are
-    merged from the block summary with the parallel-variance formula.
-    """
-    frame, w = block_frame(numbered, key, 0, seq, block_rows)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    exprs = {}
+
+def running_parts(w: Window, cols: list[str]) -> dict[str, Column]:
+    """Count, mean, squared deviations, last and previous value of each column since the start of the block."""
+    run, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    out = {}
     for c in cols:
-        x = F.col(c)
-        exprs[f"_n_{c}"] = F.count(x).over(run)
-        exprs[f"_m_{c}"] = F.avg(x).over(run)
-        exprs[f"_q_{c}"] = F.var_pop(x).over(run) * F.count(x).over(run)
-    inner = frame.withColumns(exprs)
+        x = _own(c)
+        out |= {f"_n_{c}": F.count(x).over(run), f"_m_{c}": F.avg(x).over(run),
+                f"_q_{c}": F.coalesce(F.var_pop(x).over(run), F.lit(0.0)) * F.count(x).over(run),
+                f"_cur_{c}": F.last(F.col(c), ignorenulls=True).over(run),
+                f"_prev_{c}": F.last(F.col(c), ignorenulls=True).over(before)}
+    return out
+
+
+def earlier_blocks(numbered: DataFrame, key: str, cols: list[str], seq: str = "seq",
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Count, mean, squared deviations and last value of each column before each block.
+
+    Deviations are taken from the mean of the series' first block, not from zero, so
+    that the squares of large values don't cancel out what lies between them.
+    """
     aggs = []
     for c in cols:
         x = F.col(c)
-        aggs += [F.count(x).alias(f"_bn_{c}"), F.sum(x).alias(f"_bs_{c}"),
+        aggs += [F.count(x).alias(f"_bn_{c}"), F.avg(x).alias(f"_bm_{c}"),
                  (F.coalesce(F.var_pop(x), F.lit(0.0)) * F.count(x)).alias(f"_bq_{c}"),
-                 F.coalesce(F.sum(x * x), F.lit(0.0)).alias(f"_bss_{c}")]
-    summary = block_summary(numbered, key, aggs, seq, block_rows)
-    pw = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = {}
+                 F.max_by(x, F.when(x.isNotNull(), F.col(seq))).alias(f"_bl_{c}")]
+    series = Window.partitionBy(key).orderBy("_block")
+    before, whole = series.rowsBetween(Window.unboundedPreceding, -1), series.rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    table = block_summary(numbered, key, aggs, seq, block_rows).withColumns(
+        {f"_a_{c}": F.first(f"_bm_{c}", ignorenulls=True).over(whole) for c in cols})
+    out = []
     for c in cols:
-        pn = F.coalesce(F.sum(f"_bn_{c}").over(pw), F.lit(0))
-        ps = F.coalesce(F.sum(f"_bs_{c}").over(pw), F.lit(0.0))
-        pss = F.coalesce(F.sum(f"_bss_{c}").over(pw), F.lit(0.0))
-        prior[f"_pn_{c}"] = pn
-        prior[f"_pm_{c}"] = F.when(pn > 0, ps / pn)
-        # M2 of the union of earlier blocks: sum of squares about their mean.
-        prior[f"_pq_{c}"] = F.when(pn > 0, F.greatest(F.lit(0.0), pss - ps * ps / pn)) \
-                             .otherwise(F.lit(0.0))
-    summary = summary.withColumns(prior).select(key, "_block", *prior.keys())
-    joined = inner.join(summary, [key, "_block"], "left")
+        pivot, off = F.col(f"_a_{c}"), F.coalesce(F.col(f"_bm_{c}") - F.col(f"_a_{c}"), F.lit(0.0))
+        n = F.coalesce(F.sum(f"_bn_{c}").over(before), F.lit(0))
+        total = F.sum(F.col(f"_bn_{c}") * off).over(before)
+        squares = F.sum(F.col(f"_bq_{c}") + F.col(f"_bn_{c}") * off * off).over(before)
+        out += [n.alias(f"_pn_{c}"), F.when(n > 0, pivot + total / n).alias(f"_pm_{c}"),
+                F.when(n > 0, F.greatest(F.lit(0.0), squares - total * total / n)).otherwise(0.0).alias(f"_pq_{c}"),
+                F.last(f"_bl_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}")]
+    return table.select(key, "_block", *out)
+
+
+def expanding_columns(cols: list[str]) -> dict[str, Column]:
+    """Mean and sample std from the start of the series, merged from both parts."""
     out = {}
     for c in cols:
-        n_i, m_i, q_i = F.col(f"_n_{c}"), F.col(f"_m_{c}"), F.coalesce(F.col(f"_q_{c}"), F.lit(0.0))
-        n_p = F.coalesce(F.col(f"_pn_{c}"), F.lit(0))
-        m_p, q_p = F.col(f"_pm_{c}"), F.coalesce(F.col(f"_pq_{c}"), F.lit(0.0))
-        n = n_i + n_p
-        mean = F.when(n_p == 0, m_i).when(n_i == 0, m_p) \
-                .otherwise((m_i * n_i + m_p * n_p) / n)
-        delta = F.coalesce(m_i - m_p, F.lit(0.0))
-        m2 = F.when(n_p == 0, q_i).when(n_i == 0, q_p) \
-              .otherwise(q_i + q_p + delta * delta * n_i * n_p / n)
-        out[f"{c}_expanding_mean"] = F.when(n > 0, mean)
-        out[f"{c}_expanding_std"] = F.when(n >= 2, F.sqrt(F.greatest(F.lit(0.0), m2 / (n - 1)))) \
-                                     .otherwise(F.lit(0.0))
-    return joined.withColumns(out)
-
+        n_i, m_i, q_i = (F.col(f"_{k}_{c}") for k in "nmq")
+        n_p, m_p, q_p = (F.col(f"_p{k}_{c}") for k in "nmq")
+        n, delta = n_i + n_p, F.coalesce(m_i - m_p, F.lit(0.0))
+        mean = F.when(n_p == 0, m_i).when(n_i == 0, m_p).otherwise(m_p + delta * n_i / n)
+        squares = q_i + q_p + F.when(n > 0, delta * delta * n_i * n_p / n).otherwise(0.0)
+        out[f"{c}_expanding_mean"] = mean
+        out[f"{c}_expanding_std"] = F.when(n >= 2, F.sqrt(squares / (n - 1))).otherwise(F.lit(0.0))
+    return out
 
-def pct_change(numbered: DataFrame, key: str, cols: list[str], seq: str = "seq",
-               block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Relative change of the forward-filled value from the previous row.
 
-    Nulls are filled with the last non-null value of the series (leading nulls
-    stay). 0 on the first row, when either value is null, and for 0 / 0; a
-    nonzero value over 0 gives +-infinity by sign. Values carried across block
-    boundaries come from the block summary.
-    """
-    frame, w = block_frame(numbered, key, 0, seq, block_rows)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(seq))).alias(f"_last_{c}")
-            for c in cols]
-    summary = block_summary(numbered, key, aggs, seq, block_rows)
-    pw = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, "_block", *[
-        F.last(F.col(f"_last_{c}"), ignorenulls=True).over(pw).alias(f"_carry_{c}") for c in cols])
-    joined = frame.join(summary, [key, "_block"], "left")
-    out = {}
-    inf = F.lit(float("inf"))
+def change_columns(cols: list[str], seq: str = "seq") -> dict[str, Column]:
+    """Relative change of the forward-filled value from the previous row."""
+    out, inf = {}, F.lit(float("inf"))
     for c in cols:
-        carry = F.col(f"_carry_{c}")
-        cur = F.coalesce(F.last(F.col(c), ignorenulls=True).over(upto), carry)
-        prev = F.coalesce(F.last(F.col(c), ignorenulls=True).over(before), carry)
+        cur, prev = (F.coalesce(F.col(f"_{k}_{c}"), F.col(f"_carry_{c}")) for k in ("cur", "prev"))
         out[f"{c}_pct_change"] = (
             F.when(F.col(seq) == 1, F.lit(0.0))
              .when(cur.isNull() | prev.isNull(), F.lit(0.0))
@@ -255,23 +249,89 @@ def pct_change(numbered: DataFrame, key: str, cols: list[str], seq: str = "seq",
              .when((prev == 0) & (cur > 0), inf)
              .when(prev == 0, -inf)
              .otherwise(cur / prev - F.lit(1.0)))
-    return joined.withColumns(out)
+    return out
+
+
+def _since_start(numbered: DataFrame, key: str, cols: list[str], made: dict[str, Column], seq: str,
+                 block_rows: int) -> DataFrame:
+    frame, w = block_frame(numbered, key, 0, seq, block_rows)
+    return (frame.withColumns(running_parts(w, cols))
+            .join(earlier_blocks(numbered, key, cols, seq, block_rows), [key, "_block"], "left").withColumns(made))
+
+
+def expanding_moments(numbered: DataFrame, key: str, cols: list[str], seq: str = "seq",
+                      block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Running mean and sample std of each column from the series start."""
+    return _since_start(numbered, key, cols, expanding_columns(cols), seq, block_rows)
 
 
-def average_rank(df: DataFrame, key: str, col: str, out: str, id_col: str = "row_id",
-                 partitions: int | None = None) -> DataFrame:
-    """Rank of ``col`` within ``key`` among non-null values, ties getting the
-    average of their ranks, divided by the key's non-null count; null stays null.
+def pct_change(numbered: DataFrame, key: str, cols: list[str], seq: str = "seq",
+               block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Relative change of the forward-filled value from the previous row.
+
+    Nulls are filled with the last non-null value of the series (leading nulls
+    stay). 0 on the first row, when either value is null, and for 0 / 0; a
+    nonzero value over 0 gives +-infinity by sign.
+    """
+    return _since_start(numbered, key, cols, change_columns(cols, seq), seq, block_rows)
+
 
-    Positions come from :func:`number_series` over (key, value, id), so a hot
-    key is spread over many tasks; ties and per-key counts are aggregates.
-    Returns ``id_col`` and ``out``.
+def all_series_features(numbered: DataFrame, key: str, cols: list[str], sizes: list[int], slope_size: int = 7,
+                        seq: str = "seq", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``numbered`` with the rolling, running, difference and trend features of each column.
+
+    All of them come from one pass over the series: one shuffle by (key, block) and
+    one sort serve every window.
+    """
+    frame, w = block_frame(numbered, key, max(*sizes, slope_size) - 1, seq, block_rows)
+    made = (rolling_moments(w, cols, sizes) | rolling_extrema(w, cols, sizes) | differences(w, cols, seq)
+            | rolling_slope(w, cols, slope_size, seq))
+    named = [c.alias(n) for n, c in (made | running_parts(w, cols)).items()]
+    since_start = expanding_columns(cols) | change_columns(cols, seq)
+    return (frame.select("*", *named).where(~F.col("_halo"))
+            .join(earlier_blocks(numbered, key, cols, seq, block_rows), [key, "_block"], "left")
+            .select(*numbered.columns, *made, *(c.alias(n) for n, c in since_start.items())))
+
+
+# ------------------------------------------------------------------- ranks
+
+
+def _running_totals(batches):
+    """Adds ``_upto``: the sum of ``_count`` so far within each run of equal (key, measure), over sorted rows."""
+    last, total = None, 0
+    for batch in batches:
+        group = ["_key", "_measure"]
+        sums = batch.groupby(group, dropna=False)["_count"].cumsum()
+        if len(batch) and (first := tuple(batch.loc[0, group])) == last:
+            sums += total * (batch[group] == first).all(axis=1)
+        if len(batch):
+            last, total = tuple(batch[group].iloc[-1]), int(sums.iloc[-1])
+        yield batch.assign(_upto=sums)
+
+
+def average_ranks(df: DataFrame, key: str, outs: dict[str, str]) -> DataFrame:
+    """``df`` with the rank of each column within ``key``, as a share; ``outs`` maps columns to names.
+
+    Non-null values are ranked, ties get the average of their ranks, and ranks are
+    divided by the key's non-null count; null stays null. Only distinct values are
+    sorted, with their counts, all columns in the same sort.
     """
-    vals = df.select(id_col, key, col).where(F.col(col).isNotNull())
-    pos = number_series(vals, key, [col, id_col], seq="_pos", partitions=partitions)
-    ties = pos.groupBy(key, col).agg(F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-    sizes = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = (pos.join(ties, [key, col]).join(sizes, [key])
-                 .select(id_col, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0) / F.col("_cnt"))
-                         .alias(out)))
-    return df.select(id_col).join(ranked, [id_col], "left")
+    values = F.inline(F.array(*(F.struct(F.lit(i).alias("_measure"), F.col(c).cast("double").alias("_value"))
+                                for i, c in enumerate(outs))))
+    counts = (df.select(F.col(key).alias("_key"), values).where("_value IS NOT NULL")
+              .groupBy("_key", "_measure", "_value").agg(F.count("*").alias("_count")))
+    order = ["_key", "_measure", "_value"]
+    parts = counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    schema = T.StructType([*parts.schema, T.StructField("_upto", T.LongType())])
+    upto = stored(parts.mapInPandas(_running_totals, schema), "ranks")
+    earlier = Window.partitionBy("_key", "_measure").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (upto.groupBy("_key", "_measure", "_part").agg(F.sum("_count").alias("_sum"))
+             .select("_key", "_measure", "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+                     F.sum("_sum").over(Window.partitionBy("_key", "_measure")).alias("_all")))
+    middle = F.col("_before") + F.col("_upto") - (F.col("_count") - 1) / 2
+    ranks = upto.join(spans, ["_key", "_measure", "_part"]).select(*order, (middle / F.col("_all")).alias("_rank"))
+    for i, (c, out) in enumerate(outs.items()):
+        one = ranks.where(F.col("_measure") == i).select(F.col("_key").alias(key), F.col("_value").alias("_v"),
+                                                         F.col("_rank").alias(out))
+        df = df.withColumn("_v", F.col(c).cast("double")).join(one, [key, "_v"], "left").drop("_v")
+    return df

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebands.functions import calendar, weather
 from pricebands.functions.stats import sample_std_or_zero
 from pricebands.operators import encoding
-from pricebands.operators.series import average_rank
+from pricebands.operators.series import average_ranks
 from pricebands.session import stored
 from pricebands.sources.tables import (CATEGORY_LEVELS, CURRENT_HISTORY_SQL, KEYS, MEASURES,
                                        REQUESTS_SQL, TARGETS, current_history, requests)
@@ -22,6 +20,9 @@ CALENDAR_COLUMNS = [
     "month_cos", "day_sin", "day_cos", "week_sin", "week_cos", "quarter_sin", "quarter_cos"]
 
 
+RANKS = {"avg_temperature": "temp_rank", "avg_humidity": "humidity_rank", "n_stores": "n_stores_rank"}
+
+
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     cur = current_history(spark, root)
     return calendar.calendar_features(cur).select(*CALENDAR_COLUMNS)
@@ -85,10 +86,7 @@ def group_pct_rank(spark: SparkSession, root: str) -> DataFrame:
     """Average-tie rank of temperature, humidity and stores within the
     product, divided by the product's non-null count."""
     cur = stored(current_history(spark, root).select("row_id", "product_id", "avg_temperature", "avg_humidity", "n_stores"), "current")
-    parts = [average_rank(cur, "product_id", c, out)
-             for c, out in [("avg_temperature", "temp_rank"), ("avg_humidity", "humidity_rank"),
-                            ("n_stores", "n_stores_rank")]]
-    return reduce(lambda a, b: a.join(b, ["row_id"]), parts)
+    return average_ranks(cur, "product_id", RANKS).select("row_id", *RANKS.values())
 
 
 def target_encode(spark: SparkSession, root: str) -> DataFrame:

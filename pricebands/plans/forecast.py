@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 
 from pricebands.functions.intervals import repair_lower, repair_upper
 from pricebands.operators import cleaning, encoding
-from pricebands.operators.trees import Rule, Trees, fit_trees
+from pricebands.operators.trees import Rule, Trees, fit_boosted
 from pricebands.plans.scoring import CUTOFF, iou_by_group
 from pricebands.plans.submissions import interval_summary_of, write_submission_csv
-from pricebands.session import scratch_path, stored
-from pricebands.sources.tables import TARGETS, current_history, labelled_history, requests
+from pricebands.session import checkpoint_root, stored
+from pricebands.sources.versions import publish
+from pricebands.sources.tables import KEYS, TARGETS, current_history, labelled_history, requests
 
 SMOOTHING = 10.0
 # Departures from the level are learnt until the last days of the training rows gain no more from them.
-DEPARTURES = Rule(trees=500, rate=0.05, tau=0.5, max_depth=5, max_leaves=15, min_leaf=20, row_share=0.8,
-                  tree_features=0.8, patience=30)
+DEPARTURES = Rule(trees=20, rate=0.5, tau=0.5, max_depth=4, max_leaves=15, min_leaf=20, row_share=0.8,
+                  tree_features=0.8, patience=4)
 CHECK_DAYS = 7
 TOP_FEATURES = 30
+CATEGORIES = KEYS
 _LEVELS = [f"product_id_target_mean_{t}" for t in TARGETS]
 
 
@@ -64,13 +66,13 @@ def fit_forecaster(train: DataFrame, features: list[str], smoothing: float = SMO
     trimmed = cleaning.trim_percentile(train, TARGETS, 0.03, 0.97)
     means, tables = encoding.fit_target_encoding(trimmed, ["product_id"], TARGETS, smoothing)
     # Rounded, since the last digits of a mean depend on the order in which rows are added up.
-    rest = with_levels(trimmed, means, tables).select(
-        "row_id", "dt", *features, *(F.round(F.col(t) - F.col(c), 9).alias(t) for t, c in zip(TARGETS, _LEVELS)))
+    rest = stored(with_levels(trimmed, means, tables).select(
+        "row_id", "dt", *features, *(F.round(F.col(t) - F.col(c), 9).alias(t) for t, c in zip(TARGETS, _LEVELS))), "departures")
     last = trimmed.agg(F.max("dt")).first()[0]
     if last is None:
         raise ValueError("no labelled history row has both prices")
     recent = F.col("dt") > F.lit(last - _dt.timedelta(days=CHECK_DAYS))
-    models = fit_trees(rest.where(~recent), rest.where(recent), features, TARGETS, [DEPARTURES] * 2)
+    models = fit_boosted(rest.where(~recent), rest.where(recent), features, TARGETS, [DEPARTURES] * 2, CATEGORIES)
     return Forecaster(means, tables, models)
 
 
@@ -114,14 +116,14 @@ def forecast_intervals_to(spark: SparkSession, root: str, out_dir: str) -> DataF
     train, score = stored(labelled_history(spark, root), "labelled"), requests(spark, root)
     model = fit_forecaster(train, cleaning.align_features(train, score))
     written = write_submission_csv(model.predict(score), f"{out_dir}/submission")
-    forecast_report(train, model, written).coalesce(1).write.mode("overwrite").json(f"{out_dir}/report")
+    publish(forecast_report(train, model, written), f"{out_dir}/report", lambda df, path: df.coalesce(1).write.json(path))
     return written
 
 
 def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast intervals for the request rows, written under the shared
-    checkpoint folder."""
-    return forecast_intervals_to(spark, root, scratch_path(spark, "forecast"))
+    """Forecast intervals for the request rows, in one folder below the shared
+    checkpoint folder that reruns replace."""
+    return forecast_intervals_to(spark, root, f"{checkpoint_root(spark)}/forecast")
 
 
 def evaluation_split(spark: SparkSession, root: str, cutoff: _dt.date = CUTOFF):

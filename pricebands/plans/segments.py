@@ -61,12 +61,12 @@ def pca_variance(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_assignments(spark: SparkSession, root: str, k: int = 5, restarts: int = 10,
                        seed: int = 42) -> DataFrame:
-    cur = current_history(spark, root).select("row_id", *KMEANS_COLUMNS).dropna(subset=KMEANS_COLUMNS)
+    cur = stored(current_history(spark, root).select("row_id", *KMEANS_COLUMNS).dropna(subset=KMEANS_COLUMNS), "current")
     params = scaling.fit_standard(cur, KMEANS_COLUMNS)
     z = cur.select("row_id", *[e.alias(n) for n, e in
                                scaling.standard_columns(params, "").items()])
-    model, assembled = clustering.best_kmeans(z, KMEANS_COLUMNS, k, restarts, seed)
-    return clustering.assign(model, assembled)
+    centres = clustering.fit_kmeans(z, KMEANS_COLUMNS, k, restarts, seed)
+    return z.select("*", clustering.nearest_centre(centres, KMEANS_COLUMNS).alias("cluster"))
 
 
 def kmeans_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -85,39 +85,38 @@ def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
 PROFILE_COLUMNS = [f"{c}_{s}" for c, ss in PRODUCT_PROFILE.items() for s in ss]
 
 
-def product_segments(spark: SparkSession, root: str, k: int = 20, restarts: int = 20,
-                     seed: int = 322) -> DataFrame:
-    """Products clustered by their 16-value profile (robust-scaled across
-    products, missing statistics as 0); every request row gets its product's
-    segment, null for a product without history."""
-    prof = profile(current_history(spark, root), "product_id", PRODUCT_PROFILE)
-    prof = fill_constant(prof.select("product_id", *[F.col(c).cast("double").alias(c)
-                                                    for c in PROFILE_COLUMNS]), PROFILE_COLUMNS)
-    params = scaling.fit_robust(prof, PROFILE_COLUMNS)
-    scaled = prof.select("product_id", *[e.alias(n) for n, e in
-                                         scaling.robust_columns(params, "").items()])
-    model, assembled = clustering.best_kmeans(scaled, PROFILE_COLUMNS, min(k, prof.count()),
-                                              restarts, seed)
-    labels = clustering.assign(model, assembled).select("product_id",
-                                                        F.col("cluster").alias("cluster_product"))
-    return requests(spark, root).select("row_id", "product_id") \
-        .join(labels, ["product_id"], "left").select("row_id", "cluster_product")
+def _segments(profiles: DataFrame, key: str, cols: list[str], k: int, restarts: int, seed: int, label: str) -> DataFrame:
+    """``key`` and ``label``: robust-scaled profiles in at most ``k`` clusters; a missing statistic counts as 0."""
+    filled = stored(fill_constant(profiles.select(key, *(F.col(c).cast("double").alias(c) for c in cols)), cols), "profiles")
+    params = scaling.fit_robust(filled, cols)
+    scaled = filled.select(key, *(e.alias(n) for n, e in scaling.robust_columns(params, "").items()))
+    centres = clustering.fit_kmeans(scaled, cols, k, restarts, seed)
+    return scaled.select(key, clustering.nearest_centre(centres, cols).alias(label))
+
 
+def product_labels(rows: DataFrame, k: int = 20, restarts: int = 20, seed: int = 322) -> DataFrame:
+    """The segment of each product, by the 16 values of its profile."""
+    return _segments(profile(rows, "product_id", PRODUCT_PROFILE), "product_id", PROFILE_COLUMNS, k, restarts, seed,
+                     "cluster_product")
 
-def category_segments(spark: SparkSession, root: str, k: int = 10, restarts: int = 10,
-                      seed: int = 322) -> DataFrame:
+
+def category_labels(rows: DataFrame, k: int = 10, restarts: int = 10, seed: int = 322) -> DataFrame:
+    """The segment of each first-level category, by its mean prices and store level."""
     cols = ["price_p05", "price_p95", "n_stores"]
-    prof = current_history(spark, root).groupBy("first_category_id").agg(
-        *[F.avg(c).alias(c) for c in cols])
-    prof = fill_constant(prof, cols)
-    params = scaling.fit_robust(prof, cols)
-    scaled = prof.select("first_category_id", *[e.alias(n) for n, e in
-                                                scaling.robust_columns(params, "").items()])
-    model, assembled = clustering.best_kmeans(scaled, cols, min(k, prof.count()), restarts, seed)
-    labels = clustering.assign(model, assembled).select(
-        "first_category_id", F.col("cluster").alias("cluster_category"))
+    means = rows.where("first_category_id IS NOT NULL").groupBy("first_category_id").agg(*(F.avg(c).alias(c) for c in cols))
+    return _segments(means, "first_category_id", cols, k, restarts, seed, "cluster_category")
+
+
+def product_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every request row with its product's segment, null for a product without history."""
+    return requests(spark, root).select("row_id", "product_id") \
+        .join(product_labels(current_history(spark, root)), "product_id", "left").select("row_id", "cluster_product")
+
+
+def category_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every request row with its first-level category's segment, null for a category without history."""
     return requests(spark, root).select("row_id", "first_category_id") \
-        .join(labels, ["first_category_id"], "left").select("row_id", "cluster_category")
+        .join(category_labels(current_history(spark, root)), "first_category_id", "left").select("row_id", "cluster_category")
 
 
 def anomaly_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ LAGS = [1, 3, 7, 14, 21]
 ROLLING = [3, 7, 14]
 
 
-def _numbered(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
+def numbered_history(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     cur = current_history(spark, root).select("row_id", SERIES_KEY, "dt", *cols)
     return series.number_series(cur, SERIES_KEY, SERIES_ORDER)
 
@@ -31,7 +31,7 @@ def _windowed(numbered: DataFrame, lookback: int, build, block_rows: int) -> Dat
 
 
 def price_lags(spark: SparkSession, root: str, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, ["price_p05", "price_p95"])
+    num = numbered_history(spark, root, ["price_p05", "price_p95"])
 
     def build(w):
         out = {}
@@ -46,43 +46,43 @@ def price_lags(spark: SparkSession, root: str, block_rows: int = series.BLOCK_RO
 
 
 def rolling_moments(spark: SparkSession, root: str, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, SERIES_MEASURES)
+    num = numbered_history(spark, root, SERIES_MEASURES)
     return _windowed(num, max(ROLLING) - 1,
                      lambda w: series.rolling_moments(w, SERIES_MEASURES, ROLLING), block_rows)
 
 
 def rolling_extrema(spark: SparkSession, root: str, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, SERIES_MEASURES)
+    num = numbered_history(spark, root, SERIES_MEASURES)
     return _windowed(num, max(ROLLING) - 1,
                      lambda w: series.rolling_extrema(w, SERIES_MEASURES, ROLLING), block_rows)
 
 
 def rolling_full(spark: SparkSession, root: str, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, ["price_p05"])
+    num = numbered_history(spark, root, ["price_p05"])
     return _windowed(num, 6, lambda w: series.rolling_full(w, ["price_p05"], [3, 7]), block_rows)
 
 
 def series_differences(spark: SparkSession, root: str,
                        block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, SERIES_MEASURES)
+    num = numbered_history(spark, root, SERIES_MEASURES)
     return _windowed(num, 2, lambda w: series.differences(w, SERIES_MEASURES), block_rows)
 
 
 def rolling_slope(spark: SparkSession, root: str, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, SERIES_MEASURES)
+    num = numbered_history(spark, root, SERIES_MEASURES)
     return _windowed(num, 6, lambda w: series.rolling_slope(w, SERIES_MEASURES, 7), block_rows)
 
 
 def expanding_moments(spark: SparkSession, root: str,
                       block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, SERIES_MEASURES)
+    num = numbered_history(spark, root, SERIES_MEASURES)
     out = series.expanding_moments(num, SERIES_KEY, SERIES_MEASURES, block_rows=block_rows)
     names = [f"{c}_expanding_{s}" for c in SERIES_MEASURES for s in ("mean", "std")]
     return out.select("row_id", *names)
 
 
 def pct_change(spark: SparkSession, root: str, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
-    num = _numbered(spark, root, SERIES_MEASURES)
+    num = numbered_history(spark, root, SERIES_MEASURES)
     out = series.pct_change(num, SERIES_KEY, SERIES_MEASURES, block_rows=block_rows)
     return out.select("row_id", *[f"{c}_pct_change" for c in SERIES_MEASURES])
 

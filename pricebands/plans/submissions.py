@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebands.functions.intervals import (interval_iou, is_finite, repair_lower, repair_upper)
-from pricebands.session import scratch_path
+from pricebands.session import checkpoint_root
+from pricebands.sources.versions import publish
 from pricebands.sources.tables import requests, submissions, template
 
 # Fixed blend weights of the four handed-in forecasts.
@@ -149,13 +150,17 @@ def clean_submission(sub: DataFrame, tmpl: DataFrame, submission_id: str) -> Dat
                          repair_upper(lo, hi).alias("price_p95"))
 
 
+SUBMISSION = "row_id long, price_p05 double, price_p95 double"
+
+
 def write_submission_csv(df: DataFrame, out_dir: str) -> DataFrame:
-    """Writes ``row_id, price_p05, price_p95`` as CSV with a header, replacing
-    earlier output, and returns the written rows read back."""
-    df.select("row_id", "price_p05", "price_p95").write.mode("overwrite") \
-      .option("header", True).csv(out_dir)
-    return df.sparkSession.read.option("header", True) \
-        .schema("row_id long, price_p05 double, price_p95 double").csv(out_dir)
+    """Puts ``row_id, price_p05, price_p95`` in force as the version of ``out_dir``, as CSV with a header.
+
+    Returns the written rows, read back.
+    """
+    path = publish(df.select("row_id", "price_p05", "price_p95"), out_dir,
+                   lambda rows, folder: rows.write.option("header", True).csv(folder))
+    return df.sparkSession.read.option("header", True).schema(SUBMISSION).csv(path)
 
 
 def export_submission_to(spark: SparkSession, root: str, out_dir: str,
@@ -167,7 +172,7 @@ def export_submission_to(spark: SparkSession, root: str, out_dir: str,
 def export_submission(spark: SparkSession, root: str, submission_id: str = "blend_v1") -> DataFrame:
     """Writes one handed-in forecast as a clean submission under the shared
     checkpoint folder and returns the written rows."""
-    return export_submission_to(spark, root, scratch_path(spark, "submission"), submission_id)
+    return export_submission_to(spark, root, f"{checkpoint_root(spark)}/submission", submission_id)
 
 
 # ------------------------------------------------------------ reference SQL

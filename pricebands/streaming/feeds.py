@@ -60,7 +60,12 @@ def upsert_history_stream(spark: SparkSession, source_dir: str, schema: T.Struct
         if version in upsert.finished_versions(spark, summary_dir):
             return
         current = spark.read.parquet(f"{table_dir}/version={version}")
-        touched = batch.select("dt").distinct()
+        touched = batch.select("dt")
+        before = [v for v in upsert.finished_versions(spark, table_dir) if v < version]
+        if before:  # a correction can move a row away from the date that it had
+            replaced = spark.read.parquet(f"{table_dir}/version={before[-1]}").join(batch.select("row_id"), "row_id", "left_semi")
+            touched = touched.union(replaced.select("dt"))
+        touched = touched.distinct()
         fresh = summarize_dates(current.join(touched, ["dt"], "left_semi"))
         prior = [v for v in upsert.finished_versions(spark, summary_dir) if v < version]
         if prior:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricebands.operators.linear_quantile import fit_linear_quantile
+from pricebands.operators.linear_quantile import fit_linear_quantiles
 from pricebands.plans import forecast
 
 
@@ -26,7 +26,8 @@ def test_linear_quantile_reaches_vertex_optimum(spark, tau):
     y[:3] += 8.0
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
     l1 = 0.05
-    model = fit_linear_quantile(df.repartition(4), ["x"], "y", tau, l1=l1)
+    model, = fit_linear_quantiles(df.repartition(4), ["x"], ["y"], [tau], l1=l1)
+    assert model.converged
     # The objective is piecewise linear and convex, so its minimum is at a
     # vertex: a line through two points, or slope 0 through one point.
     cands = [(y[i], 0.0) for i in range(len(x))]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebands.operators.blending import mean_overlap, search_weights
-from pricebands.operators.trees import Rule, fit_trees
+from pricebands.operators.trees import Rule, fit_boosted, fit_forest
 from pricebands.plans import models
 
 
@@ -22,32 +22,68 @@ def waves(spark):
     return df.where("row_id % 5 > 0"), df.where("row_id % 5 = 0")
 
 
-@pytest.mark.parametrize("rule, samples", [
-    (Rule(trees=100, rate=0.1, max_depth=3, min_leaf=10), 1),
-    (Rule(trees=30, min_split=20, min_leaf=10), 4)])
-def test_means_are_learnt(waves, rule, samples):
+def error(model, df):
+    return df.agg(F.avg((F.col("y") - model.predict_column()) ** 2)).first()[0]
+
+
+def test_means_are_learnt(waves):
     fit, held = waves
-    model, = fit_trees(fit, held, ["x", "z"], ["y"], [rule], samples)
-    assert len(model.roots) == rule.trees
-    error = held.agg(F.avg((F.col("y") - model.predict_column()) ** 2)).first()[0]
-    assert error < 0.03
+    model, = fit_boosted(fit, held, ["x", "z"], ["y"], [Rule(trees=100, rate=0.1, max_depth=3, min_leaf=10)])
+    assert len(model.trees) == 100 and error(model, held) < 0.03
+    model, = fit_forest(fit, ["x", "z"], ["y"], Rule(trees=30, min_split=20, min_leaf=10), samples=4)
+    assert len(model.trees) == 30 and error(model, held) < 0.03
     counts = model.split_counts()
     assert counts["x"] > 0 and set(counts) == {"x", "z"}
 
 
+@pytest.mark.parametrize("tau", [None, 0.5])
+def test_partitions_and_row_order_change_nothing(waves, tau):
+    fit, held = waves
+    rule = Rule(trees=14, rate=0.3, tau=tau, max_depth=3, min_leaf=10, row_share=0.7, tree_features=0.5, patience=5)
+    one, = fit_boosted(fit, held, ["x", "z"], ["y"], [rule], partitions=1)
+    many, = fit_boosted(fit.orderBy(F.rand(1)), held, ["x", "z"], ["y"], [rule], partitions=3)
+    assert len(one.trees) == len(many.trees) > 0
+    for a, b in zip(one.trees, many.trees):
+        assert all((x == y).all() for x, y in zip(a, b))
+
+
+def test_one_level_equals_trying_every_cut(spark):
+    # Made-up rows for the test: a step at 11 of 20 whole numbers.
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 20, 400)
+    y = (x > 11) * 2.0 + rng.normal(size=400)
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "row_id long, x double, y double")
+    model, = fit_boosted(df, df.limit(0), ["x"], ["y"], [Rule(trees=1, rate=1.0, max_depth=1)], partitions=2)
+    cut = min(range(19), key=lambda c: y[x <= c].var() * (x <= c).sum() + y[x > c].var() * (x > c).sum())
+    want = [y[x <= cut].mean() if a <= cut else y[x > cut].mean() for a in x]
+    got = [r[0] for r in df.orderBy("row_id").select(model.predict_column()).collect()]
+    assert got == pytest.approx(want, abs=1e-5)
+
+
+def test_categories_split_as_sets_and_new_ones_count_as_missing(spark):
+    # Made-up ids for the test: odd ones cost 1, even ones 0, and a missing one 5.
+    rows = [(i, None if i % 9 == 0 else float(i % 8 + 1), 5.0 if i % 9 == 0 else float((i % 8 + 1) % 2)) for i in range(900)]
+    df = spark.createDataFrame(rows, "row_id long, c double, y double")
+    model, = fit_boosted(df, df.limit(0), ["c"], ["y"], [Rule(trees=1, rate=1.0, max_depth=2)], ["c"])
+    assert error(model, df) < 1e-9
+    new = spark.createDataFrame([(77.0,), (None,), (3.0,)], "c double")
+    assert [r[0] for r in new.select(model.predict_column()).collect()] == pytest.approx([5, 5, 1], abs=1e-5)
+
+
 @pytest.mark.parametrize("tau", [0.05, 0.95])
 def test_quantiles_are_learnt(waves, tau):
     fit, held = waves
     rule = Rule(trees=400, rate=0.05, tau=tau, max_depth=4, max_leaves=15, min_leaf=20, patience=50)
-    model, = fit_trees(fit, held, ["x", "z"], ["y"], [rule])
+    model, = fit_boosted(fit, held, ["x", "z"], ["y"], [rule])
     below = fit.agg(F.avg((F.col("y") <= model.predict_column()).cast("int"))).first()[0]
     assert abs(below - tau) < 0.05
 
 
 def test_a_constant_target_and_an_empty_feature(spark):
     df = spark.range(60).select(F.col("id").alias("row_id"), F.lit(None).cast("double").alias("x"), F.lit(2.0).alias("y"))
-    for rule in (Rule(trees=5, rate=0.1), Rule(trees=5), Rule(trees=5, rate=0.1, tau=0.5, patience=2)):
-        model, = fit_trees(df, df.limit(5), ["x"], ["y"], [rule])
+    models = [fit_boosted(df, df.limit(5), ["x"], ["y"], [r])[0]
+              for r in (Rule(trees=5, rate=0.1), Rule(trees=5, rate=0.1, tau=0.5, patience=2))]
+    for model in [*models, fit_forest(df, ["x"], ["y"], Rule(trees=5))[0]]:
         assert df.select(model.predict_column().alias("p")).distinct().first()[0] == pytest.approx(2.0)
 
 
