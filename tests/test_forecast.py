@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricebands.operators.linear_quantile import fit_linear_quantiles
 from pricebands.plans import forecast
+from pricebands.sources.versions import current_version
 
 
 def _objective(x, y, tau, l1, b0, b1):
@@ -50,7 +51,7 @@ def test_forecast_intervals_laws(spark, data_dir, tables, tmp_path):
     for r in rows:
         assert np.isfinite(r["price_p05"]) and np.isfinite(r["price_p95"])
         assert r["price_p05"] < r["price_p95"]
-    report = {r["figure"]: r["value"] for r in spark.read.json(str(tmp_path / "forecast" / "report")).collect()}
+    report = {r["figure"]: r["value"] for r in spark.read.json(current_version(spark, str(tmp_path / "forecast" / "report"))).collect()}
     assert 0 < report["share trimmed"] < 0.2 and report["mean width"] > 0
     assert sum(name.startswith("splits on ") for name in report) == 16
     # A second run replaces the first output instead of adding to it.
