@@ -20,7 +20,6 @@ to one task, so the series are numbered and windowed in two steps:
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
