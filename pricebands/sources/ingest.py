@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebands.sources.tables import HISTORY, REQUESTS, nan_to_null, read_table
+from pricebands.sources.versions import publish
 
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -42,25 +43,27 @@ def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*columns), bad
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
 def ingest_history(spark: SparkSession, root: str, out_dir: str, quarantine_dir: str) -> DataFrame:
-    """Writes the typed history partitioned by month (replacing earlier
-    output) and its quarantine; returns the typed table read back."""
+    """Puts the typed history, partitioned by month, and its quarantine in force as
+    new versions of their folders; returns the typed table read back."""
     raw = read_table(spark, root, HISTORY)
     good, bad = split_feed(raw)
-    good.write.mode("overwrite").partitionBy("month").parquet(out_dir)
-    bad.write.mode("overwrite").parquet(quarantine_dir)
-    back = spark.read.parquet(out_dir)
+    publish(bad, quarantine_dir, write_parquet)
+    back = spark.read.parquet(publish(good, out_dir, lambda rows, path: rows.write.partitionBy("month").parquet(path)))
     return back.withColumn("month", F.col("month").cast("int")).select(*raw.columns)
 
 
 def ingest_requests(spark: SparkSession, root: str, out_dir: str, quarantine_dir: str) -> DataFrame:
-    """Writes the typed request rows and the quarantine; a ``row_id`` seen more
-    than once among usable rows fails the job before anything is written."""
+    """Puts the typed request rows and their quarantine in force as new versions; a
+    ``row_id`` seen more than once among usable rows fails the job before anything is written."""
     raw = read_table(spark, root, REQUESTS)
     good, bad = split_feed(raw)
     repeated = good.groupBy("row_id").count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"row_id {repeated[0]['row_id']} occurs more than once in the requests")
-    good.write.mode("overwrite").parquet(out_dir)
-    bad.write.mode("overwrite").parquet(quarantine_dir)
-    return spark.read.parquet(out_dir).select(*raw.columns)
+    publish(bad, quarantine_dir, write_parquet)
+    return spark.read.parquet(publish(good, out_dir, write_parquet)).select(*raw.columns)
