@@ -3,11 +3,15 @@
 Repetitive text compresses far better than prose, random characters hardly at
 all. What is normal depends on the length, so each length has its own band. The
 ratio of the whole text sees repeats far apart; the ratios of fixed chunks see
-a repetitive or random part inside a sound text.
+a repetitive or random part inside a sound text. Characters take one byte each
+before they are compressed, so a script that UTF-8 writes with two or three bytes
+a letter is held to the same bands as Latin.
 """
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
@@ -18,11 +22,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 NOT_WORD_CHARS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, and UTF-8 continuation bytes
-# From so many bytes on, the lowest and highest ratio of text size to compressed size that prose has.
+# From so many bytes on, the lowest and highest ratio of size to compressed size that prose has.
 # Words of eight random letters and digits stay below the lowest ratio from 400 bytes on.
 BANDS = [(0, 0.0, 3.0), (300, 1.15, 2.6), (400, 1.24, 2.6), (500, 1.3, 2.6), (700, 1.37, 2.6), (1_000, 1.45, 2.8),
          (3_000, 1.5, 3.1), (10_000, 1.5, 3.6), (100_000, 1.5, 4.5)]
 CHUNK_BYTES = 2_000
+# Bytes that stand for characters beyond ASCII, unless the text has their own character; letters first.
+STAND_INS = (string.ascii_letters.encode() + bytes(range(0x80, 0x100)) + bytes(range(0x80))).decode("latin-1")
 # A text is rejected if more than this share of it lies in chunks outside their band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
@@ -43,6 +49,21 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def one_byte_each(text: bytes) -> bytes:
+    """A UTF-8 text with one byte per character, whatever its script.
+
+    A text of more than 256 different characters, such as Chinese prose, stays as it is.
+    """
+    if text.isascii():
+        return text
+    characters = text.decode("utf-8", "replace")
+    used = set(characters)
+    if len(used) > 256:
+        return text
+    free = (c for c in dict.fromkeys(STAND_INS) if c > "\x7f" or c not in used)
+    return characters.translate({ord(c): next(free) for c in sorted(used) if c > "\x7f"}).encode("latin-1")
+
+
 def in_band(size: int, ratio: float) -> bool:
     """True if a text of ``size`` bytes that shrinks by ``ratio`` compresses like prose."""
     _, low, high = next(b for b in reversed(BANDS) if size >= b[0])
@@ -55,12 +76,14 @@ def measure(text: bytes, compress) -> tuple:
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words)
-    ratio = len(text) / len(compress(text)) if text else 0.0
+    plain = one_byte_each(text)
+    size = len(plain)
+    ratio = size / len(compress(plain)) if plain else 0.0
     # The last chunk ends with the text and counts for what the one before it leaves over.
-    ends = [min(i + CHUNK_BYTES, len(text)) for i in range(0, len(text), CHUNK_BYTES)] if len(text) >= CHUNK_BYTES else []
-    bad = [e for e in ends if not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compress(text[e - CHUNK_BYTES:e])))]
+    ends = [min(i + CHUNK_BYTES, size) for i in range(0, size, CHUNK_BYTES)] if size >= CHUNK_BYTES else []
+    bad = [e for e in ends if not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compress(plain[e - CHUNK_BYTES:e])))]
     bad_bytes = sum((e - 1) % CHUNK_BYTES + 1 for e in bad)
-    sound = in_band(len(text), ratio) and bad_bytes <= MAX_BAD_CHUNKS * len(text)
+    sound = in_band(size, ratio) and bad_bytes <= MAX_BAD_CHUNKS * size
     return (len(words), len(text.translate(None, NOT_WORD_CHARS)), len(text) - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)), repeats, failed, sound and not failed, ratio, len(bad))
 

@@ -61,3 +61,18 @@ def test_the_end_of_a_text_is_checked_too(spark):
     rows = quality.add_quality(documents(spark, [sound[:3_897], sound[:2_000] + noise])).orderBy("doc_id").collect()
     assert [(x.kept, x.n_bad_chunks) for x in rows] == [(True, 0), (False, 1)]
     assert rows[1].compression_ratio > 1.5
+
+
+def test_the_same_text_gets_the_same_verdict_in_any_script(spark):
+    # Made-up prose and noise; other scripts replace each letter by one of theirs.
+    r = random.Random(11)
+    vocabulary = ["".join(r.choices("eeeettaaooiinnsshhrrddllcumwfgypbvk", k=r.randrange(1, 8))) for _ in range(3_000)]
+    noise = " ".join("".join(r.choices(string.ascii_letters + string.digits, k=8)) for _ in range(2_000))
+    texts = [prose(i, n, vocabulary) for i, n in enumerate((60, 100, 200, 300, 600, 1_000, 4_000))]
+    texts += [noise[:n] for n in (460, 1_000, 4_000, 18_000)] + ["so it goes on " * 200]
+    verdicts = [True] * 7 + [False] * 5
+    for first in (ord("a"), 0x430, 0x3B1, 0x915, 0x4E00):  # Latin, Cyrillic, Greek, Devanagari, Chinese
+        script = {ord(c): chr(first + i) for i, c in enumerate(string.ascii_lowercase)}
+        script |= {ord(c): chr(first + 26 + i) for i, c in enumerate(string.ascii_uppercase)} if first > 0x7F else {}
+        rows = quality.add_quality(documents(spark, [t.translate(script) for t in texts])).orderBy("doc_id").collect()
+        assert [x.kept for x in rows] == verdicts, hex(first)
