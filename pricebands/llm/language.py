@@ -40,12 +40,13 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
                        documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
     """Sample text by language, from rows with a text and a language.
 
-    About ``documents`` texts of each language are drawn by the hash of their
-    content, and ``SAMPLE_CHARS`` characters from the middle of each are kept,
-    so the driver gets at most some 50 KB per language, whatever the input.
+    About ``documents`` different texts of each language are drawn by the hash of
+    their content, or all if it has fewer, and ``SAMPLE_CHARS`` characters from the
+    middle of each are kept, so the driver gets at most some 50 KB per language,
+    whatever the input.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy(lang).agg(F.approx_count_distinct(F.xxhash64(text))).collect()}
     if not counts:
         return {}
     rate = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, documents / n)))
@@ -75,7 +76,7 @@ class Classifier:
     def __call__(self, text: str, min_margin: float = MIN_MARGIN) -> tuple[str, float]:
         """Language and margin of a text; without a letter or a dictionary, ``und`` and 0."""
         words = plain(text)
-        if not self.names or not words:
+        if not self.names or not any(map(str.isalpha, words)):
             return UNKNOWN, 0.0
         chunks = [words[i:i + CHUNK_CHARS].encode() for i in range(0, len(words), CHUNK_CHARS)]
         for compressors in self.by_level:

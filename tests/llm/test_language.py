@@ -20,6 +20,7 @@ def test_odd_texts(spark):
     rows = language.identify(documents(spark, ODD_TEXTS), known).collect()
     assert [r.lang_pred for r in rows[:4]] == ["und"] * 4 and all(r.rejected for r in rows[:4])
     assert rows[7].lang_pred == "en" and not rows[7].rejected
+    assert [r.lang_pred for r in language.identify(documents(spark, ["\xbd \u2461 \xb2", "12_34"]), known).collect()] == ["und"] * 2
     assert language.learn_dictionaries(labelled.limit(0)) == {}
     assert language.identify(documents(spark, ["some words"]), {}).first().lang_pred == "und"
 
@@ -32,3 +33,9 @@ def test_clear_documents_stay_as_they_are(spark):
     kept = language.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == 18
     assert kept.where("rejected <> 's'").count() == 0
+
+
+def test_a_language_of_few_texts_in_many_copies_is_known(spark):
+    copies = documents(spark, [prose(i % 3, 200, ["wort", "haus", "stra\xdfe", "kuchen"]) for i in range(9_000)], "de")
+    known = language.learn_dictionaries(copies.union(documents(spark, [prose(i, 200) for i in range(200)])))
+    assert sorted(known) == ["de", "en"]
