@@ -32,11 +32,13 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
+DIGITS = re.compile(r"[0-9]+")
+LETTER = re.compile(r"[^\W\d_]")
+SEPARATOR = re.compile(r"[0-9]([^0-9])[^0-9]*[0-9]")
+SEPARATORS = ".-:/()"
 TOKEN = re.compile(r"[^ \t-\r]+")
 EDGE = " .,;:!?\"'()[]{}<>#*$%&|="
 
-# Token shapes whose weights are kept, most frequent first; rarer ones say nothing.
-MAX_SHAPES = 5_000
 # Messages are at rest when no log weight in them changes by more than this.
 AT_REST = 1e-3
 # Messages can swing on loops; after so many rounds each step is a little shorter than the last.
@@ -79,10 +81,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def shape(token: str) -> str:
-    """Kind of characters in a token, its count of digits, and whether they could be a card number."""
-    digits = "".join(DIGIT.findall(token))
-    kinds = re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", token))[:40]
-    return f"{kinds} {min(len(digits), 20)} {14 <= len(digits) <= 19 and luhn(digits)}"
+    """What a token looks like, as a fixed set of features, so there are few shapes in any corpus.
+
+    These are ``@``, a leading ``+``, letters, the first separator between digits, the
+    number of digit groups up to 5 and of digits up to 20, and whether the digits could
+    be a card number.
+    """
+    groups = DIGITS.findall(token)
+    digits = "".join(groups)
+    between = SEPARATOR.search(token)
+    marks = ("@" if "@" in token else "") + ("+" if token[0] == "+" else "") + ("a" if LETTER.search(token) else "")
+    separator = "" if not between else between[1] if between[1] in SEPARATORS else "?"
+    return f"{marks} {separator} {min(len(groups), 5)} {min(len(digits), 20)} {14 <= len(digits) <= 19 and luhn(digits)}"
 
 
 class Graph:
@@ -148,8 +158,8 @@ class Graph:
 def fit_field(docs: DataFrame, text: str = "text") -> dict:
     """Log weights of token shapes and of label pairs, from the pattern labels in all documents.
 
-    Tasks send counts, not tokens; the driver gets at most ``MAX_SHAPES``
-    shapes with their labels and the few pairs of labels.
+    Tasks send counts, not tokens; the driver gets one row for each shape, of which
+    there are a few hundred, and the pairs of labels.
     """
     def count(batches):
         for batch in batches:
@@ -168,9 +178,8 @@ def fit_field(docs: DataFrame, text: str = "text") -> dict:
     labels = range(len(KINDS) + 1)
     rows = (counts.groupBy("factor", "shape").agg(
         *(F.sum(F.when((F.col("a") == a) & (F.col("b") == b), F.col("n")).otherwise(0)).alias(f"n{a}{b}")
-          for a in labels for b in labels), F.sum("n").alias("n"))
-        .orderBy(F.col("factor") == "shape", F.desc("n"), "shape").limit(MAX_SHAPES + 2).collect())
-    tables = {(r[0], r[1]): np.array(r[2:-1], float).reshape(len(labels), -1) for r in rows}
+          for a in labels for b in labels)).collect())
+    tables = {(r[0], r[1]): np.array(r[2:], float).reshape(len(labels), -1) for r in rows}
     weights = {"shapes": {s: np.log((t[0] + 0.1) / (t[0] + 0.1).sum()) for (f, s), t in tables.items() if f == "shape"}}
     for factor, unseen in (("next", 0.1), ("same", 0.01)):  # equal tokens hardly ever differ
         joint = tables.get((factor, ""), np.zeros((len(labels), len(labels)))) + unseen

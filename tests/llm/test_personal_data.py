@@ -74,3 +74,10 @@ def test_redaction_and_odd_texts(spark):
     assert [r.text for r in rows[:5]] == texts[:5]
     assert rows[8].text == "to [email], [phone]" and rows[8].n_chars == 19 and rows[8].redacted == "s"
     assert pii.redact_documents(docs.limit(0)).count() == 0
+
+
+def test_there_are_few_shapes_however_many_tokens():
+    r = random.Random(8)
+    tokens = {"".join(r.choice("0123456789.-:/()@+abz_#") for _ in range(r.randrange(1, 40))) for _ in range(100_000)}
+    assert len({pii.shape(t) for t in tokens}) < 5_000
+    assert pii.shape("555-0100") == pii.shape("773-0155") != pii.shape("2024-05-03") != pii.shape("10.0.0.255")
