@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebands.operators.blending import mean_overlap, search_weights
-from pricebands.operators.trees import Rule, fit_boosted, fit_forest
+from pricebands.operators.passes import partitions_for
+from pricebands.operators.trees import BINS, Rule, fit_boosted, fit_forest, histograms
 from pricebands.plans import models
 
 
@@ -47,6 +48,25 @@ def test_partitions_and_row_order_change_nothing(waves, tau):
         assert all((x == y).all() for x, y in zip(a, b))
 
 
+def test_a_pass_over_many_rows_takes_few_tasks(spark):
+    assert partitions_for(spark, 10_000_000) <= 16
+    assert partitions_for(spark, 1_000) == 1
+
+
+def test_counted_sides_equal_summed_pulls():
+    # Made-up rows for the test: 3 nodes, one of which doesn't count.
+    rng = np.random.default_rng(7)
+    bins, slot = np.asfortranarray(rng.integers(0, BINS, (500, 4)).astype(np.uint8)), rng.integers(-1, 2, 500)
+    rest, drawn = rng.normal(size=500), rng.random(500) < 0.8
+    for options in (np.array([[0, 2, 3]] * 2), np.array([[0, 2, 3], [1, 2, 3]])):
+        want = np.zeros((2, 2, 3, BINS))
+        for row in np.flatnonzero(drawn & (slot >= 0)):
+            for at, feature in enumerate(options[slot[row]]):
+                want[:, slot[row], at, bins[row, feature]] += 0.25 - (rest[row] < 0), 1
+        assert (histograms(bins, slot, options, rest, drawn, 0.25) == want).all()
+        assert (histograms(bins, slot, options, 0.25 - (rest < 0), drawn.astype(float)) == want).all()
+
+
 def test_one_level_equals_trying_every_cut(spark):
     # Made-up rows for the test: a step at 11 of 20 whole numbers.
     rng = np.random.default_rng(5)
