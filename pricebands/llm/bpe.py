@@ -15,7 +15,6 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -263,32 +262,18 @@ def encode_documents(docs: DataFrame, text: str = "text", ranks_path: str | None
     return add_columns(docs, text, f"`{ids}` array<int>", make)
 
 
-def joined(table: pa.Array, ids: pa.ListArray) -> pa.Array:
-    """The bytes of each row's ids, one after the other; null ids give no bytes."""
-    tokens = table.take(ids.flatten())
-    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-    # The tokens lie end to end in one buffer, so a row is the stretch from its first token to its last.
-    offsets = np.frombuffer(tokens.buffers()[1], np.int32)[ends] if len(tokens) else np.zeros(len(ends), np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
-
-
 def decode_documents(docs: DataFrame, ids: str = "token_ids", ranks_path: str | None = None,
                      data: str = "decoded") -> DataFrame:
-    """``docs`` with the bytes that the ids in column ``ids`` stand for; null ids give no bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
-    schema = docs.drop(data).schema.add(data, "binary")
-    names, at = schema.names, docs.columns.index(ids)
-    keep = [i for i, c in enumerate(docs.columns) if c.lower() != data.lower()]
-
-    def run(batches):
-        table = pa.array([token for token, _ in sorted(shared.value.items(), key=lambda x: x[1])], pa.binary())
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in keep] + [joined(table, part.column(at))], names)
-
-    return docs.mapInArrow(run, schema)
+    """``docs`` with the bytes that the ids in column ``ids`` stand for; null ids give no bytes.
+
+    Spark looks the tokens up itself, as hex digits, so that no second Python worker
+    runs beside each one that encodes.
+    """
+    tokens = sorted(load_ranks(ranks_path).items(), key=lambda x: x[1])
+    table = F.split(F.lit(" ".join(token.hex() for token, _ in tokens)), " ")
+    digits = F.array_join(F.transform(F.col(f"`{ids}`"), lambda i: F.element_at(table, i + 1)), "")
+    return docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != data.lower()),
+                       F.unhex(F.coalesce(digits, F.lit(""))).alias(data))
 
 
 def round_trip_digests(spark, root: str) -> DataFrame:

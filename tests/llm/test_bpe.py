@@ -56,3 +56,10 @@ def test_documents_round_trip(spark):
 def test_rows_without_tokens_decode_to_nothing(spark):
     rows = decode_documents(encode_documents(documents(spark, [None, ""]).coalesce(1))).collect()
     assert [bytes(r.decoded) for r in rows] == [b"", b""]
+
+
+def test_decoding_starts_no_python_workers(spark):
+    """They would take memory beside the workers that encode."""
+    coded = spark.createDataFrame([(1, [0, 1])], "doc_id long, token_ids array<int>")
+    plan = decode_documents(coded)._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan and "Python" not in plan
