@@ -13,6 +13,9 @@ from pricebands.sources import upsert
 from pricebands.sources.tables import nan_to_null, parse_date
 from pricebands.functions.intervals import is_finite
 
+# What the per-date summary needs of a row.
+SUMMARISED = ["row_id", "loaded_at", "dt", "product_id", "price_p05", "price_p95"]
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = upsert._fs(spark, path)
@@ -59,19 +62,18 @@ def upsert_history_stream(spark: SparkSession, source_dir: str, schema: T.Struct
             return
         if version in upsert.finished_versions(spark, summary_dir):
             return
-        current = spark.read.parquet(f"{table_dir}/version={version}")
         touched = batch.select("dt")
-        before = [v for v in upsert.finished_versions(spark, table_dir) if v < version]
-        if before:  # a correction can move a row away from the date that it had
-            replaced = spark.read.parquet(f"{table_dir}/version={before[-1]}").join(batch.select("row_id"), "row_id", "left_semi")
-            touched = touched.union(replaced.select("dt"))
-        touched = touched.distinct()
-        fresh = summarize_dates(current.join(touched, ["dt"], "left_semi"))
+        earlier = upsert.delivered(spark, table_dir, version - 1)
+        if earlier is not None:  # a correction can move a row away from the date that it had
+            touched = touched.union(earlier.select("row_id", "dt").join(batch.select("row_id"), "row_id", "left_semi").select("dt"))
+        touched = F.broadcast(touched.distinct().coalesce(1).persist())  # one row per date
+        fresh = summarize_dates(upsert.read_matching(spark, table_dir, touched, version, SUMMARISED))
         prior = [v for v in upsert.finished_versions(spark, summary_dir) if v < version]
         if prior:
             old = spark.read.parquet(f"{summary_dir}/version={prior[-1]}")
             fresh = old.join(touched, ["dt"], "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(os.path.join(summary_dir, f"version={version}"))
+        touched.unpersist()
 
     _run(typed.writeStream.foreachBatch(merge), checkpoint_dir)
 

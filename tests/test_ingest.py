@@ -1,5 +1,6 @@
 """Ingest and upsert: nothing is lost, and neither file layout nor batches change the result."""
 
+import datetime
 import random
 
 import pytest
@@ -121,3 +122,26 @@ def test_upsert_ignores_batches_order_and_replays(spark, data_dir, tmp_path):
     got, want = upsert.read_current(spark, table), current_history(spark, f"{data_dir}/odd")
     want = want.select(got.columns)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_merges_rewrite_the_table_only_now_and_then(spark, tmp_path):
+    table, batches = str(tmp_path / "current"), 12
+    rows = spark.range(0, batches * 500, 1, 2).select(F.col("id").alias("row_id"), F.timestamp_seconds("id").alias("loaded_at"))
+    for n in range(batches):
+        upsert.merge_batch(spark, table, rows.where((F.col("row_id") / 500).cast("int") == n))
+    written = sum(spark.read.parquet(str(folder)).count() for folder in (tmp_path / "current").iterdir())
+    assert written <= 3 * rows.count()
+    assert upsert.read_current(spark, table).exceptAll(rows).isEmpty()
+    assert upsert.read_current(spark, table).count() == rows.count()
+
+
+def test_a_row_is_found_only_under_its_latest_date(spark, tmp_path):
+    table, fields = str(tmp_path / "current"), "row_id long, loaded_at timestamp, dt date"
+    days = [datetime.date(2024, 3, d) for d in (1, 2)]
+    first = [(i, datetime.datetime(2024, 3, 3), days[0]) for i in range(3)]
+    upsert.merge_batch(spark, table, spark.createDataFrame(first, fields))
+    upsert.merge_batch(spark, table, spark.createDataFrame([(1, datetime.datetime(2024, 3, 4), days[1])], fields))
+    for day, version, want in ((days[0], 1, [0, 1, 2]), (days[0], 2, [0, 2]), (days[1], 2, [1])):
+        wanted = spark.createDataFrame([(day,)], "dt date")
+        found = upsert.read_matching(spark, table, wanted, version, ["row_id", "loaded_at", "dt"])
+        assert sorted(r.row_id for r in found.collect()) == want
