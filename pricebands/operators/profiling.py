@@ -64,14 +64,26 @@ def distinct_counts(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
             x = x + F.lit(0.0)  # folds -0.0 into 0.0
         return x
     if approximate:
-        aggs = [F.approx_count_distinct(val(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
-        name = "estimate"
-    else:
-        aggs = [F.count_distinct(val(c)).alias(f"_d{i}") for i, c in enumerate(df.columns)]
-        name = "distinct"
-    agg = df.agg(*aggs)
-    return _unpivot_row(agg, [(c, [F.lit(c), F.col(f"_d{i}").cast("long")])
-                              for i, c in enumerate(df.columns)], f"column_name, {name}")
+        agg = df.agg(*(F.approx_count_distinct(val(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)))
+        return _unpivot_row(agg, [(c, [F.lit(c), F.col(f"_d{i}").cast("long")])
+                                  for i, c in enumerate(df.columns)], "column_name, estimate")
+
+    def text(c):
+        kind = df.schema[c].dataType
+        if isinstance(kind, T.TimestampType):  # local times repeat when clocks are put back
+            return F.unix_micros(val(c)).cast("string")
+        if isinstance(kind, (T.ArrayType, T.StructType)):
+            return F.to_json(val(c), {"ignoreNullFields": "false"})
+        return val(c).cast("string")
+
+    # A row per value is narrower than one with a place for each column, and so takes less memory to tell values apart.
+    values = df.select(F.inline(F.array(*(F.struct(F.lit(i).alias("_column"), text(c).alias("_value"))
+                                          for i, c in enumerate(df.columns)))))
+    counts = values.where("_value IS NOT NULL").distinct().groupBy("_column").agg(F.count("*").alias("_distinct"))
+    names = df.sparkSession.range(len(df.columns)).withColumn("_column", F.col("id").cast("int"))
+    return names.join(F.broadcast(counts), "_column", "left").select(
+        F.element_at(F.array(*map(F.lit, df.columns)), F.col("_column") + 1).alias("column_name"),
+        F.coalesce("_distinct", F.lit(0)).cast("long").alias("distinct"))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pricebands.operators import profiling as operators
 from pricebands.plans import profiling, submissions
 from tests.compare import assert_same
 
@@ -36,3 +37,12 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, job, sql, keys, tables):
     root = f"{data_dir}/{tables}"
     assert_same(job(spark, root), root, sql, keys, rel=1e-6, abs_=1e-7)
+
+
+def test_distinct_values_are_compared_in_narrow_rows(spark):
+    """A place for each column in every row would take memory with the number of columns."""
+    rows = [(0.0, "a", None), (-0.0, "A", None), (float("nan"), "a ", None), (None, "a", None)]
+    made = operators.distinct_counts(spark.createDataFrame(rows, "x double, y string, z timestamp"))
+    assert sorted(map(tuple, made.collect())) == [("x", 1), ("y", 3), ("z", 0)]
+    assert "Expand" not in made._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, operators.distinct_counts(spark.createDataFrame([], "x double")).collect())) == [("x", 0)]
