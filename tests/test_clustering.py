@@ -1,9 +1,11 @@
 """K-means and the jobs built on it, checked against their laws."""
 
+from timeit import repeat
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricebands.operators.clustering import fit_kmeans, nearest_centre
+from pricebands.operators.clustering import _totals, fit_kmeans, nearest_centre
 from pricebands.plans import segments
 
 
@@ -34,3 +36,22 @@ def test_sizes_add_up(spark, sf001):
     sizes = segments.cluster_sizes(spark, sf001).collect()
     assert len(sizes) == 5 == sizes[0].clusters
     assert sum(r.rows for r in sizes) == segments.kmeans_rows(spark, sf001).count()
+
+
+def test_a_pass_over_the_rows_is_right_and_fast():
+    # Made-up points for the test; two centres of the first restart are equal, so that rows are equally near to both.
+    rng = np.random.default_rng(3)
+    x, centres = rng.normal(size=(50_000, 9)), rng.normal(size=(10, 5, 9))
+    centres[0, 3] = centres[0, 1]
+
+    def plain():
+        out = []
+        for tried in centres:
+            away = ((x[:, None] - tried) ** 2).sum(2)
+            nearest = away.argmin(1)
+            sums = [np.append(x[nearest == c].sum(0), (nearest == c).sum()) for c in range(5)]
+            out.append(np.append(np.ravel(sums), away.min(1).sum()))
+        return np.array(out)
+
+    assert np.allclose(_totals(centres)(x), plain())
+    assert min(repeat(lambda: _totals(centres)(x), number=1, repeat=3)) < min(repeat(plain, number=1, repeat=3)) / 4
