@@ -33,7 +33,10 @@ def test_segment_jobs_label_every_request(spark, sf001):
 
 
 def test_sizes_add_up(spark, sf001):
-    sizes = segments.cluster_sizes(spark, sf001).collect()
+    counted = segments.cluster_sizes(spark, sf001)
+    # The rows were assigned to clusters when they were counted, and aren't again.
+    assert "nearest(" not in counted._jdf.queryExecution().toString()
+    sizes = counted.collect()
     assert len(sizes) == 5 == sizes[0].clusters
     assert sum(r.rows for r in sizes) == segments.kmeans_rows(spark, sf001).count()
 
