@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebands.operators.blending import mean_overlap, search_weights
-from pricebands.operators.passes import partitions_for
+from pricebands.operators.passes import held_blocks, partitions_for, summed
 from pricebands.operators.trees import BINS, Rule, fit_boosted, fit_forest, histograms
 from pricebands.plans import models
 
@@ -53,6 +53,12 @@ def test_a_pass_over_many_rows_takes_few_tasks(spark):
     assert partitions_for(spark, 1_000) == 1
 
 
+def test_blocks_are_made_from_columns(spark):
+    blocks = held_blocks(spark.range(1000), lambda batch: batch.column("id").to_numpy(), 3)
+    assert summed(blocks, lambda ids: np.array([len(ids), ids.sum()])).tolist() == [1000, 499500]
+    blocks.unpersist()
+
+
 def test_counted_sides_equal_summed_pulls():
     # Made-up rows for the test: 3 nodes, one of which doesn't count.
     rng = np.random.default_rng(7)
