@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricebands.session import checkpoint_root, scratch_path
 from pricebands.sources import ingest, upsert
-from pricebands.sources.csv_files import SCHEMAS, infer_types, read_csv
+from pricebands.sources.csv_files import SCHEMAS, infer_types, read_csv, read_records
 from pricebands.sources.tables import HISTORY, nan_to_null, parse_date, read_table
 from pricebands.sources.versions import publish
 
@@ -49,10 +49,12 @@ def infer_csv_types(spark: SparkSession, csv_root: str, out_dir: str, tables: Se
     """
     report = []
     for name in tables:
-        columns = infer_types(spark, f"{csv_root}/{name}")
+        folder = f"{csv_root}/{name}"
+        parts = read_records(spark, folder)
+        columns = infer_types(spark, folder, parts)
         report += [(name, i, *column) for i, column in enumerate(columns, 1)]
         if columns:
-            records = read_csv(spark, f"{csv_root}/{name}", ", ".join(f"`{c}` {kind}" for c, kind, _ in columns))
+            records = read_csv(spark, folder, ", ".join(f"`{c}` {kind}" for c, kind, _ in columns), parts)
             publish(records.where("problem is not null"), f"{out_dir}/{name}-quarantine", ingest.write_parquet)
             publish(nan_to_null(records.where("problem is null").drop("problem")), f"{out_dir}/{name}", ingest.write_parquet)
     return spark.createDataFrame(report, "table_name string, position int, column_name string, type string, missing long")

@@ -108,13 +108,14 @@ def typed(value: Column, kind: T.DataType) -> Column:
     return value.try_cast(kind)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: str, parts: list[tuple[list[str], DataFrame]] | None = None) -> DataFrame:
     """All records of the CSV files in ``folder`` in the columns of ``schema``, and ``problem``.
 
     Empty fields are null. ``problem`` is null for a sound record, else says that
     it has too few or too many fields or names the first column whose type can't
     hold its value. Columns that a header lacks are null, those not in
-    ``schema`` are left out. Quoted fields may hold line breaks.
+    ``schema`` are left out. Quoted fields may hold line breaks. ``parts`` is what
+    ``read_records`` found in the folder, if it was asked before.
     """
     fields = T.StructType.fromDDL(schema)
 
@@ -126,8 +127,8 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             problem = problem.when(value.isNotNull() & values[name].isNull(), F.lit(f"invalid {name}"))
         return records.select(*(v.alias(n) for n, v in values.items()), problem.alias("problem"))
 
-    parts = [part(*p) for p in read_records(spark, folder)]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema + ", problem string")
+    typed_parts = [part(*p) for p in (read_records(spark, folder) if parts is None else parts)]
+    return reduce(DataFrame.unionByName, typed_parts) if typed_parts else spark.createDataFrame([], schema + ", problem string")
 
 
 def fitting_types(value: Column) -> Column:
@@ -139,16 +140,18 @@ def fitting_types(value: Column) -> Column:
             .when(value.rlike(TIME) & day & value.try_cast("timestamp").isNotNull(), 0b1000).otherwise(0))
 
 
-def infer_types(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+def infer_types(spark: SparkSession, folder: str,
+                parts: list[tuple[list[str], DataFrame]] | None = None) -> list[tuple[str, str, int]]:
     """Name, type and number of missing fields of each column of the CSV files in ``folder``.
 
     The type is the first of ``TYPES`` that fits every field of the column, else
     ``string``; empty fields and ``NaN`` are missing and fit all, and a column with no
     others is ``double``. All records count but those with too few or too many fields.
     They are read once, and each task sends one row per column. Columns are in the
-    order of the first header; those that only other headers have follow.
+    order of the first header; those that only other headers have follow. ``parts`` is
+    as in ``read_csv``.
     """
-    parts = read_records(spark, folder)
+    parts = read_records(spark, folder) if parts is None else parts
     names = list(dict.fromkeys(n for header, _ in parts for n in header))
     if not names:
         return []

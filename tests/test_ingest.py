@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebands.plans.ingest import infer_csv_types, load_csv_files, typed_feed
-from pricebands.sources import ingest, upsert
+from pricebands.sources import csv_files, ingest, upsert
 from pricebands.sources.csv_files import SCHEMAS, header_files, infer_types, read_csv
 from pricebands.sources.tables import HISTORY, current_history, read_table
 from pricebands.sources.versions import current_version
@@ -67,6 +67,16 @@ def test_types_fit_all_text(spark, tmp_path):
     assert loaded.count() == 4 and loaded.where("double is null").count() == 1 and loaded.where("timestamp is not null").count() == 3
 
 
+def test_files_are_searched_for_quotes_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "a.csv").write_text("id,note\n1,x\n")
+    asked = []
+    monkeypatch.setattr(csv_files, "header_files", lambda *a: asked.append(a) or header_files(*a))
+    infer_csv_types(spark, str(tmp_path), str(tmp_path / "out"), ["one"])
+    assert len(asked) == 1
+    assert [tuple(r) for r in in_force(spark, tmp_path / "out" / "one").collect()] == [(1, "x")]
+
+
 def test_csv_records_are_typed_or_set_aside(spark, tmp_path):
     # Made-up records: sound ones, then one for each way to be unusable.
     names = ",".join(REQUEST_NAMES)
